@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 
 from reelkit.functions import patterns as P
-from reelkit.functions.sql import expr, ident, lit
+from reelkit.functions.sql import expr, ident, let, lit
 
 
 def _nullif_empty(sql: str) -> str:
@@ -52,14 +52,13 @@ def money_value_sql(match: str) -> str:
     drops the dollar sign, commas and spaces and reads a decimal, which is
     NULL when more than one point remains.
     """
-    number = f"regexp_extract({match}, {lit(r'^[$](?U)\s*([0-9]+[.]?[0-9]*)')}, 1)"
-    scale = f"lower(regexp_extract({match}, {lit(r'(?i)([mb])illi?on$')}, 1))"
-    grouped = f"try_cast(regexp_replace({match}, {lit(r'(?U)[$,\s]')}, '') AS double)"
-    return (
-        f"CASE WHEN {scale} = 'm' THEN try_cast({number} AS double) * 1000000D "
-        f"WHEN {scale} = 'b' THEN try_cast({number} AS double) * 1000000000D "
-        f"ELSE {grouped} END"
-    )
+    number = f"regexp_extract(mm, {lit(r'^[$](?U)\s*([0-9]+[.]?[0-9]*)')}, 1)"
+    grouped = f"try_cast(regexp_replace(mm, {lit(r'(?U)[$,\s]')}, '') AS double)"
+    scaled = let(f"lower(regexp_extract(mm, {lit(r'(?i)([mb])illi?on$')}, 1))", "sc",
+                 f"CASE WHEN sc = 'm' THEN try_cast({number} AS double) * 1000000D "
+                 f"WHEN sc = 'b' THEN try_cast({number} AS double) * 1000000000D "
+                 f"ELSE {grouped} END")
+    return let(match, "mm", scaled)
 
 
 def parse_box_office_sql(text: str) -> str:
@@ -83,18 +82,17 @@ def release_date_of_match_sql(m: str) -> str:
     Impossible dates (month 13, February 30, year 0) give NULL.
     """
     months = "array(" + ", ".join(lit(x) for x in P.MONTHS) + ")"
-
-    def g(i: int) -> str:
-        return _nullif_empty(f"regexp_extract({m}, {lit('^(?:' + P.DATE_PARTS + ')$')}, {i})")
-
-    year = f"coalesce({g(3)}, {g(4)}, {g(8)}, {g(9)})"
-    month = (f"coalesce(nullif(array_position({months}, {g(1)}), 0), int({g(5)}), "
-             f"nullif(array_position({months}, {g(7)}), 0), 1)")
-    day = f"coalesce(int({g(2)}), int({g(6)}), 1)"
-    return (
-        f"CASE WHEN int({year}) >= 1 THEN try_to_date(concat_ws('-', {year}, "
-        f"string({month}), string({day})), 'yyyy-M-d') END"
-    )
+    anchored = lit("^(?:" + P.DATE_PARTS + ")$")
+    groups = "named_struct(" + ", ".join(
+        f"'g{i}', nullif(regexp_extract(dm, {anchored}, {i}), '')" for i in range(1, 10)
+    ) + ")"
+    year = "coalesce(g.g3, g.g4, g.g8, g.g9)"
+    month = (f"coalesce(nullif(array_position({months}, g.g1), 0), int(g.g5), "
+             f"nullif(array_position({months}, g.g7), 0), 1)")
+    day = "coalesce(int(g.g2), int(g.g6), 1)"
+    ymd = f"named_struct('y', {year}, 'm', {month}, 'd', {day})"
+    date = let(ymd, "p", "CASE WHEN int(p.y) >= 1 THEN try_to_date(concat_ws('-', p.y, string(p.m), string(p.d)), 'yyyy-M-d') END")
+    return let(m, "dm", let(groups, "g", date))
 
 
 def parse_release_date_sql(text: str) -> str:
@@ -112,9 +110,10 @@ def parse_running_time_sql(text: str) -> str:
     Text that does not match gives 0; a missing text also gives 0.
     """
     def g(i: int) -> str:
-        return f"coalesce(try_cast(nullif(regexp_extract({text}, {lit(P.DURATION)}, {i}), '') AS double), 0D)"
+        return f"coalesce(try_cast(nullif(regexp_extract(rt, {lit(P.DURATION)}, {i}), '') AS double), 0D)"
 
-    return f"CASE WHEN {g(3)} != 0 THEN {g(3)} ELSE {g(1)} * 60 + {g(2)} END"
+    parts = f"named_struct('h', {g(1)}, 'm', {g(2)}, 'o', {g(3)})"
+    return let(text, "rt", let(parts, "d", "CASE WHEN d.o != 0 THEN d.o ELSE d.h * 60 + d.m END"))
 
 
 def running_time_matched_sql(text: str) -> str:

@@ -23,3 +23,12 @@ def ident(name: str) -> str:
 
 def expr(sql: str) -> Column:
     return F.expr(sql)
+
+
+def let(value: str, name: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, binds it to ``name`` and returns ``body``.
+
+    Written as a lambda over a one-element array, so an expression used
+    many times in ``body`` is neither recomputed nor copied into the plan.
+    """
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"

@@ -153,15 +153,17 @@ def constant_columns(df: DataFrame) -> DataFrame:
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++), one pass.
+    """Estimated distinct non-null values per column (HyperLogLog++).
 
-    Values compare as text.
+    Values compare as text.  The table is unpivoted to (column, value)
+    pairs and grouped by column, so each column gets one sketch, built
+    map-side in every task and merged after a shuffle of sketches only.
     """
     columns = list(columns or df.columns)
-    agg = df.agg(*[
-        F.approx_count_distinct(q(c).cast("string"), rsd).alias(f"d{i}") for i, c in enumerate(columns)
-    ])
-    return agg.select(_stack([
-        F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("double").alias("distinct_values"))
-        for i, c in enumerate(columns)
-    ]))
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), q(c).cast("string").alias("value")) for c in columns
+    ])))
+    sketches = pairs.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("d"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "pos int, column string")
+    out = names.join(sketches, "column", "left")
+    return out.orderBy("pos").select("column", F.coalesce("d", F.lit(0)).cast("double").alias("distinct_values"))

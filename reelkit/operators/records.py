@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions.json_values import flatten_scalar_text_sql, json_type_sql
-from reelkit.functions.sql import expr, ident, lit
+from reelkit.functions.sql import expr, ident, let, lit
 
 # Parsing an object that repeats a key keeps the last occurrence.
 _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -175,10 +175,8 @@ def records_to_table(df: DataFrame, rec: str = "rec", keep: Sequence[str] = (),
     r = ident(rec)
     cols: list[Column] = [F.col(c) for c in keep]
     for k, name in zip(keys, names):
-        v = f"{r}[{lit(k)}]"
-        t = json_type_sql(v)
-        cols.append(expr(
-            f"CASE WHEN {t} = 'string' THEN try_variant_get({v}, '$', 'string') "
-            f"WHEN {t} != 'null' THEN to_json({v}) END"
-        ).alias(name))
+        body = let(json_type_sql("rv"), "rt",
+                   "CASE WHEN rt = 'string' THEN try_variant_get(rv, '$', 'string') "
+                   "WHEN rt != 'null' THEN to_json(rv) END")
+        cols.append(expr(let(f"{r}[{lit(k)}]", "rv", body)).alias(name))
     return df.select(*cols)

@@ -85,3 +85,58 @@ def catalog_ids(catalog: DataFrame) -> DataFrame:
     """Distinct non-null imdb ids of the cleaned catalogue ('' and '0' are no id)."""
     ids = clean_catalog(catalog).select("imdb_id")
     return ids.where(F.col("imdb_id").isNotNull() & ~F.col("imdb_id").isin("", "0")).distinct()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables, stating what the jobs above return.
+
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+
+def _clean_column_sql(c: str) -> str:
+    typed = {
+        "budget": "TRY_CAST(budget AS BIGINT)",
+        "id": "TRY_CAST(id AS BIGINT)",
+        "popularity": "TRY_CAST(popularity AS DOUBLE)",
+        "release_date": "CAST(TRY_STRPTIME(release_date, '%Y-%m-%d') AS DATE)",
+        "video": "'True'",
+    }
+    for name, to in (("revenue", "DOUBLE"), ("runtime", "DOUBLE"), ("vote_average", "DOUBLE"), ("vote_count", "BIGINT")):
+        typed[name] = (f"CASE WHEN regexp_full_match({name}, '{_NUMBER}') "
+                       f"THEN TRY_CAST(TRY_CAST({name} AS DOUBLE) AS {to}) END")
+    return f"{typed.get(c, c)} AS {c}"
+
+
+CLEAN_CATALOG_SQL = (
+    "SELECT " + ", ".join(_clean_column_sql(c) for c in CATALOG_COLUMNS)
+    + " FROM movie_catalog WHERE adult = 'False'"
+)
+
+ADULT_DOMAIN_VIOLATIONS_SQL = """
+SELECT * FROM movie_catalog WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+ADULT_VALUE_COUNTS_SQL = """
+SELECT adult, CAST(count(*) AS BIGINT) AS count FROM movie_catalog
+WHERE adult IS NOT NULL GROUP BY adult ORDER BY count DESC, adult
+"""
+
+VIDEO_VALUE_COUNTS_SQL = """
+SELECT video, CAST(count(*) AS BIGINT) AS count FROM movie_catalog
+WHERE adult = 'False' AND video IS NOT NULL GROUP BY video ORDER BY count DESC, video
+"""
+
+CATALOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS \"column\", CAST(count({c}) AS BIGINT) AS non_null, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match(CAST({c} AS VARCHAR), "
+    f"'[\\s\\p{{Z}}\\x{{1c}}-\\x{{1f}}\\x{{85}}]*')) AS BIGINT) AS non_blank FROM movie_catalog"
+    for i, c in enumerate(CATALOG_COLUMNS)
+)
+
+DUPLICATE_CATALOG_IDS_SQL = f"""
+WITH c AS ({CLEAN_CATALOG_SQL})
+SELECT id, CAST(count(*) AS BIGINT) AS rows,
+       count(DISTINCT ({", ".join(x for x in CATALOG_COLUMNS if x != "src_line")})) = 1 AS identical,
+       list_sort(list(src_line)) AS src_lines
+FROM c WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""

@@ -99,9 +99,9 @@ def quarantine_bad_records(raw: DataFrame) -> DataFrame:
     return R.parse_records(raw).where(F.col("rec").isNull()).select("rec_id", "src_file", "body")
 
 
-FILM_SQL = R.keys_condition_sql("rec", any_of=DIRECTOR_KEYS, all_of=[LINK_KEY], none_of=[EPISODES_KEY])
+FILM_CONDITION = R.keys_condition_sql("rec", any_of=DIRECTOR_KEYS, all_of=[LINK_KEY], none_of=[EPISODES_KEY])
 
-IMDB_ID_SQL = PS.extract_imdb_id_sql(string_only_sql(f"rec[{lit(LINK_KEY)}]", json_type_sql(f"rec[{lit(LINK_KEY)}]")))
+IMDB_ID_EXPR = PS.extract_imdb_id_sql(string_only_sql(f"rec[{lit(LINK_KEY)}]", json_type_sql(f"rec[{lit(LINK_KEY)}]")))
 
 
 def film_records(raw: DataFrame) -> DataFrame:
@@ -111,8 +111,8 @@ def film_records(raw: DataFrame) -> DataFrame:
     episode count; keys count as present even with a JSON null value.
     Columns: rec_id, imdb_id, src_file, body, rec.
     """
-    films = valid_records(raw).where(expr(FILM_SQL))
-    return films.select("rec_id", expr(IMDB_ID_SQL).alias("imdb_id"), "src_file", "body", "rec")
+    films = valid_records(raw).where(expr(FILM_CONDITION))
+    return films.select("rec_id", expr(IMDB_ID_EXPR).alias("imdb_id"), "src_file", "body", "rec")
 
 
 def dedup_infoboxes(raw: DataFrame) -> DataFrame:
@@ -246,8 +246,8 @@ def stage_row_counts(raw: DataFrame) -> DataFrame:
     parsed = R.parse_records(raw)
     staged = parsed.select(
         F.col("rec").isNotNull().alias("valid"),
-        expr(f"rec IS NOT NULL AND coalesce({FILM_SQL}, false)").alias("film"),
-        expr(IMDB_ID_SQL).alias("imdb_id"),
+        expr(f"rec IS NOT NULL AND coalesce({FILM_CONDITION}, false)").alias("film"),
+        expr(IMDB_ID_EXPR).alias("imdb_id"),
     )
     counts = staged.agg(
         F.count(F.lit(1)).alias("raw"),
@@ -481,3 +481,69 @@ def clean_infoboxes(raw: DataFrame) -> DataFrame:
 def infobox_column_profile(raw: DataFrame) -> DataFrame:
     """Position, type and non-null count of each cleaned infobox column."""
     return column_profile(clean_infoboxes(raw), with_type=True)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw ``infobox_records`` view, stating what the record
+# jobs above return; the tests compare the two.
+
+_IS_OBJECT = "CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
+
+_VALID_SQL = f"""
+SELECT rec_id, src_file, body FROM infobox_records WHERE {_IS_OBJECT}
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = f"""
+SELECT rec_id, src_file, body FROM infobox_records WHERE NOT ({_IS_OBJECT})
+"""
+
+FILM_RECORDS_SQL = f"""
+WITH v AS ({_VALID_SQL}), f AS (SELECT rec_id, body, json_keys(body) AS k FROM v)
+SELECT rec_id,
+       CASE WHEN json_type(body, '$."imdb_link"') = 'VARCHAR'
+            THEN nullif(regexp_extract(body ->> '$."imdb_link"', 'tt[0-9]{{7}}'), '') END AS imdb_id
+FROM f
+WHERE (list_contains(k, 'Director') OR list_contains(k, 'Directed by'))
+  AND list_contains(k, 'imdb_link') AND NOT list_contains(k, 'No. of episodes')
+"""
+
+DEDUP_INFOBOXES_SQL = f"""
+WITH fr AS ({FILM_RECORDS_SQL})
+SELECT imdb_id, min(rec_id) AS rec_id, CAST(count(*) AS BIGINT) AS records FROM fr GROUP BY imdb_id
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'raw' AS stage, CAST(count(*) AS BIGINT) AS rows FROM infobox_records
+UNION ALL SELECT 'valid', CAST(count(*) AS BIGINT) FROM ({_VALID_SQL})
+UNION ALL SELECT 'films', CAST(count(*) AS BIGINT) FROM ({FILM_RECORDS_SQL})
+UNION ALL SELECT 'deduplicated', CAST(count(*) AS BIGINT) FROM ({DEDUP_INFOBOXES_SQL})
+"""
+
+INFOBOX_KEY_INVENTORY_SQL = f"""
+WITH v AS ({_VALID_SQL}),
+kv AS (SELECT body, unnest(json_keys(body)) AS key FROM v),
+t AS (SELECT key, json_type(body, '$."' || key || '"') AS kind FROM kv)
+SELECT key, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE kind != 'NULL') AS BIGINT) AS non_null,
+       CAST(count(*) FILTER (WHERE kind = 'ARRAY') AS BIGINT) AS lists
+FROM t GROUP BY key
+"""
+
+TRUNCATED_IMDB_IDS_SQL = f"""
+WITH v AS ({_VALID_SQL}), f AS (SELECT rec_id, body, json_keys(body) AS k FROM v),
+fr AS (SELECT rec_id, CASE WHEN json_type(body, '$."imdb_link"') = 'VARCHAR'
+                           THEN body ->> '$."imdb_link"' END AS imdb_link
+       FROM f WHERE (list_contains(k, 'Director') OR list_contains(k, 'Directed by'))
+                AND list_contains(k, 'imdb_link') AND NOT list_contains(k, 'No. of episodes')),
+x AS (SELECT rec_id, imdb_link, regexp_extract(imdb_link, '(tt[0-9]{{7}})([0-9]*)', 1) AS imdb_id,
+             regexp_extract(imdb_link, '(tt[0-9]{{7}})([0-9]*)', 2) AS tail FROM fr)
+SELECT rec_id, imdb_link, imdb_id, imdb_id || tail AS full_id FROM x WHERE imdb_id != '' AND tail != ''
+"""
+
+DUPLICATE_INFOBOX_LINKS_SQL = f"""
+WITH fr AS ({FILM_RECORDS_SQL}), b AS (SELECT rec_id, body FROM infobox_records),
+j AS (SELECT fr.imdb_id, fr.rec_id, b.body FROM fr JOIN b ON fr.rec_id = b.rec_id WHERE fr.imdb_id IS NOT NULL)
+SELECT imdb_id, CAST(count(*) AS BIGINT) AS records, min(rec_id) AS kept_rec_id,
+       list_sort(list(rec_id))[2:] AS dropped_rec_ids, count(DISTINCT body) = 1 AS identical
+FROM j GROUP BY imdb_id HAVING count(*) >= 2
+"""

@@ -88,3 +88,78 @@ def rating_match_rate(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(F.col("rating_rows") > 0, F.col("matched_rows") / F.col("rating_rows")).alias("row_rate"),
         F.when(F.col("rated_films") > 0, F.col("matched_films") / F.col("rated_films")).alias("film_rate"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables (registered as views under their names),
+# stating what the jobs above return; the tests compare the two.
+
+def _pivot_cells_sql() -> str:
+    cells = []
+    for v, name in zip(RATING_VALUES, RATING_COLUMNS):
+        cells.append(
+            f"CAST(CASE WHEN count(*) FILTER (WHERE rating = {v}) > 0 "
+            f"THEN count(userId) FILTER (WHERE rating = {v}) END AS BIGINT) AS {name}"
+        )
+    return ",\n  ".join(cells)
+
+
+RATING_DISTRIBUTION_SQL = f"""
+SELECT movieId,
+  {_pivot_cells_sql()}
+FROM user_ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId
+"""
+
+DESCRIBE_RATINGS_SQL = """
+SELECT CAST(count(rating) AS BIGINT) AS count, avg(rating) AS mean, stddev_samp(rating) AS std,
+       min(rating) AS min, quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50,
+       quantile_cont(rating, 0.75) AS q75, max(rating) AS max
+FROM user_ratings WHERE rating IS NOT NULL
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH v AS (SELECT rating AS x FROM user_ratings WHERE rating IS NOT NULL),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+b AS (SELECT CAST(least(floor(10.0 * (x - lo) / (hi - lo)) + 1, 10) AS INTEGER) AS bin FROM v, s),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11))
+SELECT bins.bin, lo + (bins.bin - 1) * (hi - lo) / 10 AS lower, lo + bins.bin * (hi - lo) / 10 AS upper,
+       CAST(count(b.bin) AS BIGINT) AS count
+FROM bins CROSS JOIN s LEFT JOIN b ON b.bin = bins.bin
+WHERE s.lo IS NOT NULL
+GROUP BY bins.bin, lo, hi
+"""
+
+INVALID_RATINGS_SQL = f"""
+SELECT userId, movieId, rating, timestamp,
+  CASE WHEN userId IS NULL THEN 'null_user' WHEN movieId IS NULL THEN 'null_movie'
+       WHEN rating IS NULL THEN 'null_rating' WHEN timestamp IS NULL THEN 'null_timestamp'
+       WHEN rating NOT IN ({", ".join(str(v) for v in RATING_VALUES)}) THEN 'off_scale' END AS reason
+FROM user_ratings
+WHERE userId IS NULL OR movieId IS NULL OR rating IS NULL OR timestamp IS NULL
+   OR rating NOT IN ({", ".join(str(v) for v in RATING_VALUES)})
+"""
+
+RATINGS_COLUMN_PROFILE_SQL = """
+SELECT * FROM (VALUES
+  (1, 'userId', 'bigint', (SELECT CAST(count(userId) AS BIGINT) FROM user_ratings)),
+  (2, 'movieId', 'bigint', (SELECT CAST(count(movieId) AS BIGINT) FROM user_ratings)),
+  (3, 'rating', 'double', (SELECT CAST(count(rating) AS BIGINT) FROM user_ratings)),
+  (4, 'timestamp', 'bigint', (SELECT CAST(count(timestamp) AS BIGINT) FROM user_ratings))
+) AS t(position, "column", data_type, non_null)
+"""
+
+RATING_MATCH_RATE_SQL = """
+WITH r AS (SELECT movieId FROM user_ratings WHERE movieId IS NOT NULL),
+ids AS (SELECT DISTINCT TRY_CAST(id AS BIGINT) AS id FROM movie_catalog
+        WHERE adult = 'False' AND TRY_CAST(id AS BIGINT) IS NOT NULL),
+m AS (SELECT r.movieId, ids.id IS NOT NULL AS hit FROM r LEFT JOIN ids ON r.movieId = ids.id),
+a AS (SELECT CAST(count(*) AS BIGINT) AS rating_rows, CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS matched_rows,
+             CAST(count(DISTINCT movieId) AS BIGINT) AS rated_films,
+             CAST(count(DISTINCT movieId) FILTER (WHERE hit) AS BIGINT) AS matched_films FROM m)
+SELECT *, CASE WHEN rating_rows > 0 THEN matched_rows / rating_rows END AS row_rate,
+          CASE WHEN rated_films > 0 THEN matched_films / rated_films END AS film_rate
+FROM a
+"""
