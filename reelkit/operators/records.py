@@ -25,14 +25,12 @@ def parse_records_sql(body: str) -> str:
 
     Wrapping the body in brackets makes text after the object a syntax
     error; the object must also be the last thing apart from white space.
+    The body is parsed once; only an object casts to a map.
     """
     items = f"try_variant_get(try_parse_json(concat('[', {body}, ']')), '$', 'array<variant>')"
-    first = f"element_at({items}, 1)"
-    ends = f"endswith(regexp_replace({body}, '[ \\\\t\\\\r\\\\n]*$', ''), '}}')"
-    return (
-        f"CASE WHEN size({items}) = 1 AND {json_type_sql(first)} = 'object' AND {ends} "
-        f"THEN try_variant_get({first}, '$', 'map<string,variant>') END"
-    )
+    ends = f"endswith(regexp_replace({body}, '[ \\t\\r\\n]*$', ''), '}}')"
+    as_map = "try_variant_get(element_at(it, 1), '$', 'map<string,variant>')"
+    return f"CASE WHEN {ends} THEN {let(items, 'it', f'CASE WHEN size(it) = 1 THEN {as_map} END')} END"
 
 
 def parse_records(df: DataFrame, body: str = "body", out: str = "rec") -> DataFrame:
@@ -42,9 +40,14 @@ def parse_records(df: DataFrame, body: str = "body", out: str = "rec") -> DataFr
     white space around it.  Truncated text, invalid syntax, a value that is
     not an object, and text after the object are all invalid.  A repeated
     key keeps its last value.
+
+    The map comes out of a one-element ``explode`` so that filters on it
+    stay above the parse instead of being pushed down with a copy of it:
+    each body is parsed exactly once.
     """
     df.sparkSession.conf.set(_DUPLICATE_KEYS_CONF, "true")
-    return df.withColumn(out, expr(parse_records_sql(ident(body))))
+    parsed = F.explode(F.array(expr(parse_records_sql(ident(body)))))
+    return df.select(*[F.col(ident(c)) for c in df.columns if c != out], parsed.alias(out))
 
 
 def has_key_sql(rec: str, key: str) -> str:

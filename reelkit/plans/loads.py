@@ -61,11 +61,12 @@ def _add_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
 class CountsTable:
     """A stored per-film rating-count table that merges batches once each.
 
-    Every merge writes a full new snapshot (partition ``version``) and then
-    records the batch in a ledger; the current table is the snapshot of
-    the latest ledger entry.  A batch already in the ledger is skipped, and
-    a merge that stopped before its ledger entry is redone over the same
-    version, so no batch is ever counted twice.
+    Every merge writes a full new snapshot into its own folder
+    (``snapshots/version=N``) and then records the batch in a ledger; the
+    current table is the snapshot of the latest ledger entry.  A batch
+    already in the ledger is skipped, and a merge that stopped before its
+    ledger entry is redone over the same version, so no batch is ever
+    counted twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -73,22 +74,26 @@ class CountsTable:
         self.path = path
         self.snapshots = path + "/snapshots"
         self.ledger = path + "/ledger"
-
-    def _ledger(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.ledger) if table_exists(self.spark, self.ledger) else None
+        self._applied: dict[str, int] | None = None
 
     def applied(self) -> dict[str, int]:
-        ledger = self._ledger()
-        return {} if ledger is None else {r["batch"]: r["version"] for r in ledger.collect()}
+        """Batches merged so far and the version each produced."""
+        if self._applied is None:
+            self._applied = {}
+            if table_exists(self.spark, self.ledger):
+                for r in self.spark.read.parquet(self.ledger).collect():
+                    self._applied[r["batch"]] = r["version"]
+        return self._applied
+
+    def _snapshot(self, version: int) -> str:
+        return f"{self.snapshots}/version={version}"
 
     def current(self) -> DataFrame:
         applied = self.applied()
         if not applied:
             schema = "movieId bigint, " + ", ".join(f"{c} bigint" for c in RATING_COLUMNS)
             return self.spark.createDataFrame([], schema)
-        version = max(applied.values())
-        snap = self.spark.read.parquet(self.snapshots).where(F.col("version") == version)
-        return snap.select("movieId", *RATING_COLUMNS)
+        return self.spark.read.parquet(self._snapshot(max(applied.values()))).select("movieId", *RATING_COLUMNS)
 
     def merge(self, batch_id: str, counts: DataFrame) -> bool:
         """Merge one batch's counts; returns False when it was already merged."""
@@ -97,10 +102,10 @@ class CountsTable:
             return False
         version = max(applied.values(), default=0) + 1
         merged = _add_cells(self.current(), counts.select("movieId", *RATING_COLUMNS))
-        (merged.withColumn("version", F.lit(version)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.snapshots))
+        merged.write.mode("overwrite").parquet(self._snapshot(version))
         entry = self.spark.createDataFrame([(batch_id, version)], "batch string, version int")
         entry.write.mode("append").parquet(self.ledger)
+        applied[batch_id] = version
         return True
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,12 +75,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage with a reliable checkpoint.
 
     The checkpoint goes to the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), so it survives the loss of executors.
+    (``spark.checkpoint.dir``), so it survives the loss of executors.  The
+    rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the count and once for the files.
     """
     from reelkit.sources.locations import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def publish_tables(tables: list[tuple[DataFrame, object]]) -> list[DataFrame]:
