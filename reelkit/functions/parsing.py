@@ -48,17 +48,14 @@ def money_match_sql(text: str, ignore_case: bool) -> str:
 def money_value_sql(match: str) -> str:
     """Dollar amount of a money match.
 
-    A scaled match multiplies its number by 10^6 or 10^9; a grouped match
-    drops the dollar sign, commas and spaces and reads a decimal, which is
-    NULL when more than one point remains.
+    The number is the match without its dollar sign, commas, spaces and
+    letters (a scaled match has no commas, a grouped one no letters); a
+    scale word multiplies it by 10^6 or 10^9.  A grouped match with more
+    than one point left does not read as a number and gives NULL.
     """
-    number = f"regexp_extract(mm, {lit(r'^[$](?U)\s*([0-9]+[.]?[0-9]*)')}, 1)"
-    grouped = f"try_cast(regexp_replace(mm, {lit(r'(?U)[$,\s]')}, '') AS double)"
-    scaled = let(f"lower(regexp_extract(mm, {lit(r'(?i)([mb])illi?on$')}, 1))", "sc",
-                 f"CASE WHEN sc = 'm' THEN try_cast({number} AS double) * 1000000D "
-                 f"WHEN sc = 'b' THEN try_cast({number} AS double) * 1000000000D "
-                 f"ELSE {grouped} END")
-    return let(match, "mm", scaled)
+    number = f"try_cast(regexp_replace({match}, {lit(r'(?U)[$,\s]|[A-Za-z]')}, '') AS double)"
+    scale = f"lower(regexp_extract({match}, {lit(r'(?i)([mb])illi?on$')}, 1))"
+    return f"{number} * coalesce(map('m', 1000000D, 'b', 1000000000D)[{scale}], 1D)"
 
 
 def parse_box_office_sql(text: str) -> str:
@@ -110,10 +107,9 @@ def parse_running_time_sql(text: str) -> str:
     Text that does not match gives 0; a missing text also gives 0.
     """
     def g(i: int) -> str:
-        return f"coalesce(try_cast(nullif(regexp_extract(rt, {lit(P.DURATION)}, {i}), '') AS double), 0D)"
+        return f"coalesce(try_cast(nullif(regexp_extract({text}, {lit(P.DURATION)}, {i}), '') AS double), 0D)"
 
-    parts = f"named_struct('h', {g(1)}, 'm', {g(2)}, 'o', {g(3)})"
-    return let(text, "rt", let(parts, "d", "CASE WHEN d.o != 0 THEN d.o ELSE d.h * 60 + d.m END"))
+    return f"CASE WHEN {g(3)} != 0 THEN {g(3)} ELSE {g(1)} * 60 + {g(2)} END"
 
 
 def running_time_matched_sql(text: str) -> str:
