@@ -167,3 +167,44 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None, rsd:
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "pos int, column string")
     out = names.join(sketches, "column", "left")
     return out.orderBy("pos").select("column", F.coalesce("d", F.lit(0)).cast("double").alias("distinct_values"))
+
+
+def pair_grid(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
+    """Counts of (x, y) pairs on a ``bins`` by ``bins`` grid of equal-width cells.
+
+    Each axis runs from its minimum to its maximum (widened by 0.5 on each
+    side when they are equal), the maximum falling in the last cell; rows
+    with a NULL on either axis are left out.  Only non-empty cells appear.
+    The table replaces a scatter plot: its size is bounded by ``bins``²
+    whatever the number of pairs.
+    """
+    v = df.select(q(x).cast("double").alias("x"), q(y).cast("double").alias("y")).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    stats = v.agg(F.min("x").alias("xl"), F.max("x").alias("xh"), F.min("y").alias("yl"), F.max("y").alias("yh"))
+    bounds = stats.select(F.array(
+        F.when(F.col("xl") == F.col("xh"), F.col("xl") - 0.5).otherwise(F.col("xl")),
+        F.when(F.col("xl") == F.col("xh"), F.col("xh") + 0.5).otherwise(F.col("xh")),
+        F.when(F.col("yl") == F.col("yh"), F.col("yl") - 0.5).otherwise(F.col("yl")),
+        F.when(F.col("yl") == F.col("yh"), F.col("yh") + 0.5).otherwise(F.col("yh")),
+    )).scalar()
+    framed = v.select("x", "y", bounds.alias("b"))
+
+    def cell(c: str, lo: int, hi: int):
+        b = F.col("b")
+        return F.least(F.floor(F.lit(float(bins)) * (F.col(c) - b[lo]) / (b[hi] - b[lo])) + 1, F.lit(bins)).cast("int")
+
+    counts = framed.groupBy(cell("x", 0, 1).alias("x_bin"), cell("y", 2, 3).alias("y_bin")).agg(
+        F.count(F.lit(1)).alias("count"), F.first("b").alias("b")
+    )
+    b = F.col("b")
+
+    def edge(i: str, lo: int, hi: int, k: int):
+        return b[lo] + (F.col(i) - 1 + k) * (b[hi] - b[lo]) / bins
+
+    return counts.select(
+        "x_bin", "y_bin",
+        edge("x_bin", 0, 1, 0).alias("x_lower"), edge("x_bin", 0, 1, 1).alias("x_upper"),
+        edge("y_bin", 2, 3, 0).alias("y_lower"), edge("y_bin", 2, 3, 1).alias("y_upper"),
+        "count",
+    )

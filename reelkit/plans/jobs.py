@@ -316,6 +316,18 @@ def compare_revenue(spark, folder):
     return M.compare_revenue(*_two(spark, folder))
 
 
+def compare_runtime_grid(spark, folder):
+    return M.compare_runtime_grid(*_two(spark, folder))
+
+
+def compare_budget_grid(spark, folder):
+    return M.compare_budget_grid(*_two(spark, folder))
+
+
+def compare_revenue_grid(spark, folder):
+    return M.compare_revenue_grid(*_two(spark, folder))
+
+
 def compare_release_dates(spark, folder):
     return M.compare_release_dates(*_two(spark, folder))
 

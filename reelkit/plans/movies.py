@@ -10,7 +10,7 @@ from reelkit.functions import patterns as P
 from reelkit.operators.audits import blank_values, column_mismatches
 from reelkit.operators.columns import drop_conflicting_rows, fill_nulls
 from reelkit.operators.joins import join_with_suffixes, left_join_counts
-from reelkit.operators.profile import constant_columns, value_counts
+from reelkit.operators.profile import constant_columns, pair_grid, value_counts
 from reelkit.operators.sampling import head_rows, sample_n
 from reelkit.plans.catalog import catalog_ids, clean_catalog
 from reelkit.plans.infobox import deduped_films, wiki_films
@@ -178,6 +178,21 @@ def compare_revenue(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     return _pairs(j, F.col("box_office"), F.coalesce("revenue", F.lit(0.0)))
 
 
+def compare_runtime_grid(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Wiki against catalogue running times on a 10 by 10 grid, missing as 0."""
+    return pair_grid(compare_runtime(raw_infobox, catalog), "wiki", "kaggle", 10)
+
+
+def compare_budget_grid(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Wiki against catalogue budgets on a 10 by 10 grid, missing as 0."""
+    return pair_grid(compare_budget(raw_infobox, catalog), "wiki", "kaggle", 10)
+
+
+def compare_revenue_grid(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Box office against revenue (films under a billion) on a 10 by 10 grid."""
+    return pair_grid(compare_revenue(raw_infobox, catalog), "wiki", "kaggle", 10)
+
+
 def compare_release_dates(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     j = joined_sources(raw_infobox, catalog)
     return _pairs(j, F.col("release_date_wiki"), F.col("release_date_kaggle"))

@@ -193,3 +193,20 @@ def test_describe_and_histogram(spark):
     same = rows_of(histogram(_one_column(spark, [2.0, 2.0], "double"), "t", 10).orderBy("bin"))
     assert same[0][1] == 1.5 and same[-1][2] == 2.5 and sum(r[3] for r in same) == 2
     assert histogram(_one_column(spark, [None], "double"), "t", 10).count() == 0
+
+
+def test_pair_grid_matches_a_direct_count(spark):
+    from reelkit.operators.profile import pair_grid
+    pts = [(0.0, 10.0), (1.0, 10.0), (10.0, 20.0), (5.0, 15.0), (5.0, None), (2.5, 12.5)]
+    df = spark.createDataFrame(pts, "x double, y double")
+    got = {(r["x_bin"], r["y_bin"]): r["count"] for r in pair_grid(df, "x", "y", 4).collect()}
+    expected = {}
+    for x, y in pts:
+        if y is None:
+            continue
+        bx = min(int(4 * (x - 0.0) / 10.0) + 1, 4)
+        by = min(int(4 * (y - 10.0) / 10.0) + 1, 4)
+        expected[(bx, by)] = expected.get((bx, by), 0) + 1
+    assert got == expected
+    same = pair_grid(spark.createDataFrame([(3.0, 3.0)], "x double, y double"), "x", "y", 4).collect()[0]
+    assert (same["x_lower"], same["x_upper"], same["count"]) == (3.0, 3.25, 1)
