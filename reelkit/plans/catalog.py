@@ -87,7 +87,7 @@ def catalog_ids(catalog: DataFrame) -> DataFrame:
     return ids.where(F.col("imdb_id").isNotNull() & ~F.col("imdb_id").isin("", "0")).distinct()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the raw tables, stating what the jobs above return.
 
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"

@@ -483,7 +483,7 @@ def infobox_column_profile(raw: DataFrame) -> DataFrame:
     return column_profile(clean_infoboxes(raw), with_type=True)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the raw ``infobox_records`` view, stating what the record
 # jobs above return; the tests compare the two.
 

@@ -90,7 +90,7 @@ def rating_match_rate(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the raw tables (registered as views under their names),
 # stating what the jobs above return; the tests compare the two.
 

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, on the small and the odd tables."""
+"""Each job against its DuckDB expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from reelkit.sources.tables import read_sources
 from .conftest import assert_same_rows, data_dir, duck, rows_of
 
 CASES = [
-    # (job, reference SQL, inputs, ordered)
+    # (job, expected-result SQL, inputs, ordered)
     (I.quarantine_bad_records, I.QUARANTINE_BAD_RECORDS_SQL, "i", False),
     (lambda i: I.film_records(i).select("rec_id", "imdb_id"), I.FILM_RECORDS_SQL, "i", False),
     (I.dedup_infoboxes, I.DEDUP_INFOBOXES_SQL, "i", False),
@@ -36,8 +36,17 @@ CASES = [
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql,inputs,ordered", CASES, ids=[c[1][:0] or str(i) for i, c in enumerate(CASES)])
-def test_job_matches_reference_sql(spark, scale, job, sql, inputs, ordered):
+NAMES = [
+    "quarantine_bad_records", "film_records", "dedup_infoboxes", "stage_row_counts", "infobox_key_inventory",
+    "truncated_imdb_ids", "duplicate_infobox_links", "clean_catalog", "adult_domain_violations",
+    "adult_value_counts", "video_value_counts", "catalog_column_profile", "duplicate_catalog_ids",
+    "rating_distribution", "describe_ratings", "rating_histogram", "invalid_ratings",
+    "ratings_column_profile", "rating_match_rate",
+]
+
+
+@pytest.mark.parametrize("job,sql,inputs,ordered", CASES, ids=NAMES)
+def test_job_matches_expected_sql(spark, scale, job, sql, inputs, ordered):
     folder = data_dir(scale)
     infobox, catalog, ratings = read_sources(spark, folder)
     args = {"i": infobox, "c": catalog, "r": ratings}
