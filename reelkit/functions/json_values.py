@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelkit.functions.sql import expr
 
 
 def json_type_sql(v: str) -> str:
@@ -59,12 +58,6 @@ def text_array_sql(v: str, t: str) -> str:
     )
 
 
-def _sql(c: Column | str) -> str:
-    if isinstance(c, str):
-        return c
-    raise TypeError("pass SQL text")
-
-
 # Column-returning forms, for single uses.
 
 def json_type(value: Column) -> Column:
@@ -78,8 +71,3 @@ def json_type(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """Canonical JSON text of a variant, used to compare values exactly."""
     return F.to_json(value)
-
-
-def column_sql(fn, v: str) -> Column:
-    """Apply a ``*_sql(v, t)`` helper to variant SQL ``v`` and return a Column."""
-    return expr(fn(v, json_type_sql(v)))

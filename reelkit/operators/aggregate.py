@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.operators.columns import q
+
 
 def pivot_column_name(prefix: str, value: float) -> str:
     """Column name of a pivot value: ``rating_3_5`` for 3.5."""
@@ -48,12 +50,12 @@ def pivot_counts(
     aggregation with map-side combining, a single shuffle on ``key``.
     """
     keys = [*extra_keys, key]
-    rows = df.where(F.col(key).isNotNull() & F.col(pivot).isNotNull())
-    agg = rows.groupBy(*keys).agg(*pivot_count_aggs(F.col(pivot), F.col(counted), values, prefix))
-    return agg.select(*[F.col(k) for k in keys], *pivot_count_cells(values, prefix))
+    rows = df.where(q(key).isNotNull() & q(pivot).isNotNull())
+    agg = rows.groupBy(*[q(k).alias(k) for k in keys]).agg(*pivot_count_aggs(q(pivot), q(counted), values, prefix))
+    return agg.select(*[q(k) for k in keys], *pivot_count_cells(values, prefix))
 
 
 def group_count(df: DataFrame, keys: Sequence[str], counted: str, out: str = "count") -> DataFrame:
     """Count non-null ``counted`` per group; rows with a NULL key are dropped."""
     rows = df.dropna(subset=list(keys))
-    return rows.groupBy(*keys).agg(F.count(F.col(counted)).alias(out))
+    return rows.groupBy(*[q(k).alias(k) for k in keys]).agg(F.count(q(counted)).alias(out))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.operators.columns import q
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
     """One row per key (NULL keys form one group): the row with the lowest ``order``.
@@ -17,12 +19,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str, count_as: str | N
     adds the number of rows in each group.
     """
     others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in others])
-    aggs = [F.min_by(row, F.col(order)).alias("__first")]
+    row = F.struct(*[q(c).alias(c) for c in others])
+    aggs = [F.min_by(row, q(order)).alias("__first")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("__first")[c].alias(c) for c in others]
+    out = df.groupBy(*[q(k).alias(k) for k in keys]).agg(*aggs)
+    cols = [q(k) for k in keys] + [F.col("__first")[c].alias(c) for c in others]
     if count_as:
         cols.append(F.col(count_as))
     return out.select(*cols)

@@ -23,11 +23,16 @@ def join_with_suffixes(
     size is under the broadcast threshold and otherwise sort-merges, and
     splits skewed partitions.
     """
-    clash = (set(left.columns) & set(right.columns)) - {key}
-    lsel = [F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns]
-    rsel = [F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns if c != key]
-    l = left.select(*lsel).alias("__l")
-    r = right.select(F.col(key).alias("__rkey"), *rsel).alias("__r")
+    lcols, rcols = left.columns, right.columns
+    clash = (set(lcols) & set(rcols)) - {key}
+
+    def q(c: str) -> str:
+        return "`" + c.replace("`", "``") + "`"
+
+    lsel = [f"{q(c)} AS {q(c + suffixes[0])}" if c in clash else q(c) for c in lcols]
+    rsel = [f"{q(c)} AS {q(c + suffixes[1])}" if c in clash else q(c) for c in rcols if c != key]
+    l = left.selectExpr(*lsel).alias("__l")
+    r = right.selectExpr(f"{q(key)} AS __rkey", *rsel).alias("__r")
     cond = F.col(f"__l.{key}").eqNullSafe(F.col("__r.__rkey")) if null_safe else F.col(f"__l.{key}") == F.col("__r.__rkey")
     return l.join(r, cond, how).drop("__rkey")
 

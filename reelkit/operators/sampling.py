@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.operators.columns import q
+
 
 def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``order_by`` ascending (a top-k, no full sort)."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+    return df.orderBy(*[q(c).asc_nulls_first() for c in order_by]).limit(n)
 
 
 def sample_n(df: DataFrame, n: int = 5, seed: int | None = None) -> DataFrame:

@@ -421,12 +421,9 @@ def parse_failure_counts(raw: DataFrame) -> DataFrame:
 def _dense_flags(kinds: DataFrame, n_keys: int) -> Column:
     """One scalar subquery: per key slot, does it hold a value in more than a
     tenth of the rows.  Counts are computed once, in one aggregate."""
-    stats = kinds.agg(F.count(F.lit(1)).alias("n"), *[
-        F.count_if(F.col(f"t{i}") != "null").alias(f"c{i}") for i in range(n_keys)
-    ])
-    return stats.select(F.array(*[
-        kept_when_dense(F.col(f"c{i}"), F.col("n"), SPARSE_NULL_SHARE) for i in range(n_keys)
-    ])).scalar()
+    stats = kinds.selectExpr("count(1) AS n", *[f"count_if(t{i} != 'null') AS c{i}" for i in range(n_keys)])
+    flags = ", ".join(f"(n - c{i}) < {SPARSE_NULL_SHARE} * n" for i in range(n_keys))
+    return stats.selectExpr(f"array({flags})").scalar()
 
 
 def wiki_films(raw: DataFrame) -> DataFrame:
@@ -435,38 +432,37 @@ def wiki_films(raw: DataFrame) -> DataFrame:
     Adds ``language_is_list`` and ``language_value`` (the Language value as
     in the body, never pruned), which the source comparisons read.  The
     projection is staged (values, then kinds, then texts, then parses) so
-    each value is looked up, classified and flattened once.
+    each value is looked up, classified and flattened once; each stage is
+    one SQL projection.
     """
     films = first_films(raw)
     keys = list(dict.fromkeys(
         [k for _, k in TEXT_COLUMNS] + [k for _, k in PARSED_COLUMNS] + [k for _, k in ARRAY_COLUMNS] + ["Language"]
     ))
     slot = {k: i for i, k in enumerate(keys)}
-    values = films.select("imdb_id", "rec_id", *[expr(merged_key_sql(k)).alias(f"v{i}") for i, k in enumerate(keys)])
-    kinds = values.select("*", *[expr(json_type_sql(f"v{i}")).alias(f"t{i}") for i in range(len(keys))])
+    values = films.selectExpr("imdb_id", "rec_id", *[f"{merged_key_sql(k)} AS v{i}" for i, k in enumerate(keys)])
+    kinds = values.selectExpr("*", *[f"{json_type_sql(f'v{i}')} AS t{i}" for i in range(len(keys))])
     parsed_slots = [slot[k] for _, k in PARSED_COLUMNS]
-    texts = kinds.select("*", _dense_flags(kinds, len(keys)).alias("dense"), *[
-        expr(f"CASE WHEN t{i} != 'null' THEN {flatten_text_sql(f'v{i}', f't{i}')} END").alias(f"x{i}")
-        for i in parsed_slots
+    texts = kinds.select("*", _dense_flags(kinds, len(keys)).alias("dense")).selectExpr("*", *[
+        f"CASE WHEN t{i} != 'null' THEN {flatten_text_sql(f'v{i}', f't{i}')} END AS x{i}" for i in parsed_slots
     ])
     parsers = [PS.parse_box_office_sql, PS.parse_budget_sql, PS.parse_release_date_sql, PS.parse_running_time_sql]
-    dense = F.col("dense")
-    cols = [F.col("imdb_id"), F.col("rec_id")]
+    cols = ["imdb_id", "rec_id"]
     for c, k in TEXT_COLUMNS:
         i = slot[k]
-        cols.append(F.when(dense[i], expr(string_only_sql(f"v{i}", f"t{i}"))).alias(c))
+        cols.append(f"CASE WHEN dense[{i}] THEN {string_only_sql(f'v{i}', f't{i}')} END AS {c}")
     for (c, k), parse in zip(PARSED_COLUMNS, parsers):
         i = slot[k]
-        cols.append(F.when(dense[i], expr(f"CASE WHEN t{i} != 'null' THEN {parse(f'x{i}')} END")).alias(c))
+        cols.append(f"CASE WHEN dense[{i}] AND t{i} != 'null' THEN {parse(f'x{i}')} END AS {c}")
     for c, k in ARRAY_COLUMNS:
         i = slot[k]
-        cols.append(F.when(dense[i], expr(text_array_sql(f"v{i}", f"t{i}"))).alias(c))
+        cols.append(f"CASE WHEN dense[{i}] THEN {text_array_sql(f'v{i}', f't{i}')} END AS {c}")
     lang = slot["Language"]
     cols += [
-        expr(f"CASE WHEN t{lang} = 'array' THEN true WHEN t{lang} != 'null' THEN false END").alias("language_is_list"),
-        expr(text_array_sql(f"v{lang}", f"t{lang}")).alias("language_value"),
+        f"CASE WHEN t{lang} = 'array' THEN true WHEN t{lang} != 'null' THEN false END AS language_is_list",
+        f"{text_array_sql(f'v{lang}', f't{lang}')} AS language_value",
     ]
-    return texts.select(*cols)
+    return texts.selectExpr(*cols)
 
 
 def clean_infoboxes(raw: DataFrame) -> DataFrame:

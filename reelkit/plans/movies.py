@@ -52,19 +52,19 @@ def settle_fields(joined: DataFrame, extra: list[str] = ()) -> DataFrame:
     Catalogue values win; runtime, budget and revenue fall back to the wiki
     value where the catalogue holds 0 (a NULL stays NULL).
     """
-    def prefer_catalog(kaggle: str, wiki: str):
-        return F.when(F.col(kaggle) == 0, F.col(wiki)).otherwise(F.col(kaggle)).cast("double")
+    def prefer_catalog(kaggle: str, wiki: str) -> str:
+        return f"CAST(CASE WHEN {kaggle} = 0 THEN {wiki} ELSE {kaggle} END AS DOUBLE)"
 
     exprs = {
-        "kaggle_id": F.col("id"),
-        "title": F.col("title_kaggle"),
+        "kaggle_id": "id",
+        "title": "title_kaggle",
         "runtime": prefer_catalog("runtime", "running_time"),
         "budget": prefer_catalog("budget_kaggle", "budget_wiki"),
         "revenue": prefer_catalog("revenue", "box_office"),
-        "release_date": F.col("release_date_kaggle"),
-        "production_companies": F.col("production_companies_kaggle"),
+        "release_date": "release_date_kaggle",
+        "production_companies": "production_companies_kaggle",
     }
-    return joined.select(*[exprs.get(c, F.col(c)).alias(c) for c in MOVIE_COLUMNS], *extra)
+    return joined.selectExpr(*[f"{exprs[c]} AS {c}" if c in exprs else c for c in MOVIE_COLUMNS], *extra)
 
 
 def reconcile_sources(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -210,3 +210,38 @@ def test_pair_grid_matches_a_direct_count(spark):
     assert got == expected
     same = pair_grid(spark.createDataFrame([(3.0, 3.0)], "x double, y double"), "x", "y", 4).collect()[0]
     assert (same["x_lower"], same["x_upper"], same["count"]) == (3.0, 3.25, 1)
+
+
+def test_generic_column_operators(spark):
+    from reelkit.operators.aggregate import group_count
+    from reelkit.operators.columns import (
+        fill_nulls, filter_equals, kept_when_dense, project_rename, set_constant, sparse_column_counts,
+    )
+    from reelkit.operators.records import filter_by_keys, parse_records
+    df = spark.createDataFrame(
+        [("a", 1, None), ("b", None, None), ("a", 3, None), (None, 4, 2.0), ("a", 5, None)] * 2,
+        "k string, `x.y` long, z double")
+    counts = {r["column"]: (r["non_null"], r["rows"]) for r in sparse_column_counts(df).collect()}
+    assert counts == {"k": (8, 10), "x.y": (8, 10), "z": (2, 10)}
+    kept = {r["column"]: r["kept"] for r in sparse_column_counts(df).select(
+        "column", kept_when_dense(F.col("non_null"), F.col("rows")).alias("kept")).collect()}
+    assert kept == {"k": True, "x.y": True, "z": True}
+    assert fill_nulls(df, ["x.y"], 0).where("`x.y` = 0").count() == 2
+    assert filter_equals(df, "k", "a").count() == 6
+    assert set(r["v"] for r in set_constant(df, "k", "v").select(F.col("k").alias("v")).collect()) == {"v"}
+    assert project_rename(df, ["x.y", "k"], {"x.y": "x"}).columns == ["x", "k"]
+    grouped = {(r["k"]): r["count"] for r in group_count(df, ["k"], "x.y").collect()}
+    assert grouped == {"a": 6, "b": 0}
+    recs = parse_records(spark.createDataFrame(
+        [('{"Director": 1, "imdb_link": "x"}',), ('{"Directed by": null, "imdb_link": "x", "No. of episodes": 3}',),
+         ('{"imdb_link": "x"}',)], "body string"))
+    kept_rows = filter_by_keys(recs, any_of=["Director", "Directed by"], all_of=["imdb_link"], none_of=["No. of episodes"])
+    assert kept_rows.count() == 1
+
+
+def test_operators_accept_names_with_dots(spark):
+    df = spark.createDataFrame([(1, 2, 3.5), (1, None, 3.5), (2, 4, 0.5), (1, 5, 3.5)], "`m.id` long, `u.id` long, `r.v` double")
+    got = {r["m.id"]: r["c_3_5"] for r in pivot_counts(df, "m.id", "r.v", "u.id", [0.5, 3.5], "c").collect()}
+    assert got == {1: 2, 2: None}
+    first = keep_first(df, ["m.id"], "u.id").orderBy("`m.id`").collect()
+    assert [(r["m.id"], r["u.id"]) for r in first] == [(1, 2), (2, 4)]
