@@ -8,6 +8,7 @@ any, so a failure while computing leaves the earlier tables intact.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Union
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -26,7 +27,8 @@ class JdbcTable:
     num_partitions: int | None = None
 
 
-Target = "str | JdbcTable"
+# A table location: a folder holding Parquet files, or a JDBC table.
+Target = Union[str, JdbcTable]
 
 
 def _jdbc_ready(df: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def _jdbc_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, target, mode: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, target: Target, mode: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``target`` with a Spark save mode."""
     if isinstance(target, JdbcTable):
         writer = _jdbc_ready(df).write.mode(mode).option("batchsize", target.batchsize)
@@ -54,19 +56,19 @@ def write_table(df: DataFrame, target, mode: str, partition_by: list[str] | None
     writer.parquet(target)
 
 
-def read_table(spark, target) -> DataFrame:
+def read_table(spark, target: Target) -> DataFrame:
     """Read a table written by :func:`write_table`."""
     if isinstance(target, JdbcTable):
         return spark.read.jdbc(target.url, target.table, properties=dict(target.properties))
     return spark.read.parquet(target)
 
 
-def replace_table(df: DataFrame, target) -> None:
+def replace_table(df: DataFrame, target: Target) -> None:
     """Drop and rewrite a table."""
     write_table(df, target, "overwrite")
 
 
-def create_table(df: DataFrame, target) -> None:
+def create_table(df: DataFrame, target: Target) -> None:
     """Create a table; fails, leaving it unchanged, when it already exists."""
     write_table(df, target, "errorifexists")
 
@@ -89,17 +91,6 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def publish_tables(tables: list[tuple[DataFrame, object]]) -> list[DataFrame]:
-    """Compute every table first, then replace each target in order.
-
-    Returns the checkpointed DataFrames, in the given order.
-    """
-    ready = [materialize(df) for df, _ in tables]
-    for df, (_, target) in zip(ready, tables):
-        replace_table(df, target)
-    return ready
-
-
 def table_exists(spark, path: str) -> bool:
     """True when a Parquet table can be read at ``path``."""
     try:
