@@ -266,3 +266,34 @@ def reconcile(folder: str) -> list[tuple]:
         row["revenue"] = prefer(k["revenue"], w["box_office"])
         out.append(tuple(row[c] for c in MOVIE_COLUMNS))
     return out
+
+
+def joined(folder: str) -> list[dict]:
+    """Matched (wiki, catalogue) pairs before fields are settled."""
+    wiki = {}
+    chosen = {r["imdb_id"]: r for r in first_films(folder)}
+    for w in clean_infoboxes(folder):
+        if w["imdb_id"] is None:
+            continue
+        lang = merged(chosen[w["imdb_id"]]["rec"]).get("Language")
+        w = dict(w)
+        w["language_is_list"] = None if lang is None else isinstance(lang, list)
+        w["language_value"] = text_array(lang)
+        wiki[w["imdb_id"]] = w
+    out = []
+    for k in clean_catalog(folder):
+        w = wiki.get(k["imdb_id"])
+        if w is not None:
+            out.append({"w": w, "k": k})
+    return out
+
+
+def rating_cells(folder: str) -> dict:
+    """Per film, rating value -> count of rows with a user (rows with the value)."""
+    cells = {}
+    for r in load(folder, "user_ratings"):
+        if r["movieId"] is None or r["rating"] is None:
+            continue
+        c = cells.setdefault(r["movieId"], {})
+        c[r["rating"]] = c.get(r["rating"], 0) + (r["userId"] is not None)
+    return cells
