@@ -103,22 +103,27 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Equal-width bins from the minimum to the maximum, empty bins included.
 
     When all values are equal the range is widened by 0.5 on each side.  The
-    maximum falls in the last bin.  No rows when there are no values.  The
-    bounds are scalar subqueries, so the plan stays lazy and the value scan
-    is a map-side aggregate on the bin number.
+    maximum falls in the last bin.  No rows when there are no values.
+
+    The column is first reduced to one row per distinct value with its
+    count (combined map-side, the only pass over the input); the bounds are
+    a scalar subquery over that reduced table and the bins sum its counts.
     """
     spark = df.sparkSession
     v = q(column).cast("double")
-    values = df.where(v.isNotNull()).select(v.alias("v"))
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo0 = stats.select("lo").scalar()
-    hi0 = stats.select("hi").scalar()
-    lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
+    values = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    bounds = values.selectExpr(
+        "array(CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END, "
+        "CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END)"
+    ).scalar()
+    framed = values.select("v", "n", bounds.alias("b"))
+    lo, hi = F.col("b")[0], F.col("b")[1]
     bin_of = F.least(F.floor(F.lit(float(bins)) * (F.col("v") - lo) / (hi - lo)) + 1, F.lit(bins))
-    counts = values.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = framed.groupBy(bin_of.cast("int").alias("bin")).agg(
+        F.sum("n").alias("count"), F.first("b").alias("b")
+    )
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    joined = frame.join(counts, "bin", "left").where(lo0.isNotNull())
+    joined = frame.join(counts, "bin", "left").select("bin", "count", bounds.alias("b")).where(F.col("b").isNotNull())
     return joined.select(
         "bin",
         (lo + (F.col("bin") - 1) * (hi - lo) / bins).alias("lower"),
