@@ -123,7 +123,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
         F.sum("n").alias("count"), F.first("b").alias("b")
     )
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    joined = frame.join(counts, "bin", "left").select("bin", "count", bounds.alias("b")).where(F.col("b").isNotNull())
+    joined = frame.join(counts, "bin", "left").select("bin", "count", bounds.alias("b")).where(F.col("b")[0].isNotNull())
     return joined.select(
         "bin",
         (lo + (F.col("bin") - 1) * (hi - lo) / bins).alias("lower"),
