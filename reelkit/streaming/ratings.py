@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators.aggregate import pivot_count_aggs, pivot_count_cells
 from reelkit.plans.ratings import RATING_COLUMNS, RATING_VALUES
+from reelkit.sources.sinks import table_exists
 from reelkit.sources.tables import RATINGS_SCHEMA
 
 
@@ -51,31 +52,59 @@ def running_counts(stream: DataFrame) -> DataFrame:
     return agg.select("movieId", *pivot_count_cells(RATING_VALUES, "rating"))
 
 
-def _write_updates(changes: str):
+def _latest_snapshot(spark: SparkSession, changes: str) -> int | None:
+    """Batch id of the newest compacted snapshot, from its small ledger."""
+    ledger = changes + "_snapshots/ledger"
+    if not table_exists(spark, ledger):
+        return None
+    return spark.read.parquet(ledger).agg(F.max("batch_id")).collect()[0][0]
+
+
+def _fold(spark: SparkSession, changes: str, upto: int | None = None) -> DataFrame:
+    """Latest counts per film: the newest snapshot plus the changes after it."""
+    snap_id = _latest_snapshot(spark, changes)
+    log = spark.read.parquet(changes)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    if snap_id is not None:
+        snap = spark.read.parquet(f"{changes}_snapshots/batch_id={snap_id}").withColumn("batch_id", F.lit(snap_id))
+        log = snap.unionByName(log.where(F.col("batch_id") > snap_id))
+    latest = log.groupBy("movieId").agg(F.max_by(F.struct(*RATING_COLUMNS), "batch_id").alias("c"))
+    return latest.select("movieId", *[F.col("c")[c].alias(c) for c in RATING_COLUMNS])
+
+
+def _write_updates(changes: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(changes))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            _fold(spark, changes, upto=batch_id).write.mode("overwrite").parquet(
+                f"{changes}_snapshots/batch_id={batch_id}")
+            entry = spark.createDataFrame([(batch_id,)], "batch_id bigint")
+            entry.write.mode("append").parquet(changes + "_snapshots/ledger")
     return write
 
 
 def stream_rating_counts(spark: SparkSession, source: str, changes: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None, compact_every: int = 50):
     """Maintain per-film rating counts from the ratings stream.
 
     The aggregation state lives in the checkpoint.  Each micro-batch emits
     the films whose counts changed (update mode) into a change table
     partitioned by batch id; a replayed batch overwrites its own partition,
-    so the output is exactly once.  Processes what is available, then stops.
+    so the output is exactly once.  Every ``compact_every`` batches the
+    change table is folded into a snapshot, so reading the current counts
+    touches one snapshot and the changes after it, not the whole history.
+    Processes what is available, then stops.
     """
     counts = running_counts(read_ratings_stream(spark, source, max_files_per_trigger))
-    query = (counts.writeStream.outputMode("update").foreachBatch(_write_updates(changes))
+    query = (counts.writeStream.outputMode("update").foreachBatch(_write_updates(changes, compact_every))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def current_counts(spark: SparkSession, changes: str) -> DataFrame:
-    """The latest counts per film from the change table."""
-    log = spark.read.parquet(changes)
-    latest = log.groupBy("movieId").agg(F.max_by(F.struct(*RATING_COLUMNS), "batch_id").alias("c"))
-    return latest.select("movieId", *[F.col("c")[c].alias(c) for c in RATING_COLUMNS])
+    """The latest counts per film: newest snapshot plus the changes after it."""
+    return _fold(spark, changes)

@@ -128,7 +128,8 @@ def test_stream_counts_survive_restart(spark, odd, out_dir):
             if name.endswith(".parquet"):
                 os.link(os.path.join(part, name), os.path.join(source, f"{i}-{name}"))
         if i in (1, 3):
-            S.stream_rating_counts(spark, source, changes, checkpoint, max_files_per_trigger=1)
+            S.stream_rating_counts(spark, source, changes, checkpoint, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(changes + "_snapshots/batch_id=2")
     assert_same_rows(rows_of(S.current_counts(spark, changes)), rows_of(R.rating_distribution(ratings)))
 
 
