@@ -23,14 +23,17 @@ _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 def parse_records_sql(body: str) -> str:
     """The body as a map when it holds exactly one JSON object, else NULL.
 
-    Wrapping the body in brackets makes text after the object a syntax
-    error; the object must also be the last thing apart from white space.
-    The body is parsed once; only an object casts to a map.
+    A JSON parser stops after the first complete value, so the body is
+    parsed inside two wrappers: as the only element of an array and as the
+    value of a one-member object.  Text after the object breaks one of the
+    two (a stray ``]`` the object form, a stray ``}`` or ``,`` the array
+    form), so only a single object followed by white space passes both.
+    Only an object casts to a map.
     """
     items = f"try_variant_get(try_parse_json(concat('[', {body}, ']')), '$', 'array<variant>')"
-    ends = f"endswith(regexp_replace({body}, '[ \\t\\r\\n]*$', ''), '}}')"
+    member = f"try_parse_json(concat('{{\"k\": ', {body}, '}}'))"
     as_map = "try_variant_get(element_at(it, 1), '$', 'map<string,variant>')"
-    return f"CASE WHEN {ends} THEN {let(items, 'it', f'CASE WHEN size(it) = 1 THEN {as_map} END')} END"
+    return f"CASE WHEN {member} IS NOT NULL THEN {let(items, 'it', f'CASE WHEN size(it) = 1 THEN {as_map} END')} END"
 
 
 def parse_records(df: DataFrame, body: str = "body", out: str = "rec") -> DataFrame:

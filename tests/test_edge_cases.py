@@ -68,8 +68,10 @@ def test_record_validity(spark):
     bodies = [
         '{"a": 1}', '  {"a": 1}\n', '{"a": 1', '[1, 2]', '"text"', '{"a": 1} x', "{'a': 1}",
         '{"a": 1, "a": 2}', '', 'null', '{"a": 1}{"b": 2}', '{"a": 1}}', '{}',
+        '{"a": 1}] x}', '{"a": 1}} x]', '{"a": 1}, "b": 2}', '{"a": 1}, 2] x}', '\t{"a": [1, {"b": null}]}\r\n',
     ]
-    valid = [True, True, False, False, False, False, False, True, False, False, False, False, True]
+    valid = [True, True, False, False, False, False, False, True, False, False, False, False, True,
+             False, False, False, False, True]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = {r["i"]: r["rec"] for r in R.parse_records(df).collect()}
     assert [got[i] is not None for i in range(len(bodies))] == valid
