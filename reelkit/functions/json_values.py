@@ -66,8 +66,3 @@ def json_type(value: Column) -> Column:
         "VOID", "null", "STRING", "string", "ARRAY", "array", "OBJECT", "object", "BOOLEAN", "boolean")])
     head = F.substring_index(F.schema_of_variant(value), "<", 1)
     return F.when(value.isNotNull(), F.coalesce(kinds[head], F.lit("number")))
-
-
-def json_text(value: Column) -> Column:
-    """Canonical JSON text of a variant, used to compare values exactly."""
-    return F.to_json(value)

@@ -63,8 +63,3 @@ BLANK = r"(?U)^[\s\x1c-\x1f]*$"
 def ci(pattern: str) -> str:
     """The pattern with case ignored (Unicode aware)."""
     return "(?iU)" + pattern
-
-
-def cs(pattern: str) -> str:
-    """The pattern with case respected and Unicode white space."""
-    return "(?U)" + pattern

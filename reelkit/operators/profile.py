@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelkit.functions.patterns import BLANK
+from reelkit.functions.parsing import is_blank_sql
 from reelkit.operators.columns import q
 
 
@@ -44,7 +44,8 @@ def column_profile(
         aggs.append(F.count(q(f.name)).alias(f"n{i}"))
         if with_blank:
             if isinstance(f.dataType, T.StringType):
-                aggs.append(F.count_if(q(f.name).isNotNull() & ~q(f.name).rlike(BLANK)).alias(f"b{i}"))
+                name = "`" + f.name.replace("`", "``") + "`"
+                aggs.append(F.count_if(F.expr(f"{name} IS NOT NULL AND NOT ({is_blank_sql(name)})")).alias(f"b{i}"))
             else:
                 aggs.append(F.count(q(f.name)).alias(f"b{i}"))
     agg = df.agg(*aggs)

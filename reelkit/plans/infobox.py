@@ -21,6 +21,7 @@ from reelkit.functions.json_values import (
 from reelkit.functions.sql import expr, lit
 from reelkit.operators import records as R
 from reelkit.operators.audits import non_string_values as _non_string_values
+from reelkit.operators.audits import unmatched_rows
 from reelkit.operators.columns import kept_when_dense
 from reelkit.operators.dedup import keep_first
 from reelkit.operators.profile import column_profile
@@ -354,9 +355,8 @@ def budget_pattern_coverage(raw: DataFrame) -> DataFrame:
 
 
 def _money_unmatched(texts: DataFrame) -> DataFrame:
-    flags = _money_flags()
-    miss = f"NOT ({flags['form_one']}) AND NOT ({flags['form_two']})"
-    return texts.where(expr(miss)).select("rec_id", "imdb_id", F.col("t").alias("text"))
+    rows = unmatched_rows(texts, "t", [P.ci(P.MONEY_FORM_A), P.ci(P.MONEY_FORM_B)])
+    return rows.select("rec_id", "imdb_id", F.col("t").alias("text"))
 
 
 def box_office_unmatched(raw: DataFrame) -> DataFrame:
@@ -380,8 +380,7 @@ def running_time_pattern_coverage(raw: DataFrame) -> DataFrame:
 
 
 def running_time_unmatched(raw: DataFrame) -> DataFrame:
-    rows = _running_texts(raw)
-    return rows.where(expr(f"NOT (text RLIKE {lit(P.MINUTES_PREFIX)})")).select("rec_id", "imdb_id", "text")
+    return unmatched_rows(_running_texts(raw), "text", [P.MINUTES_PREFIX]).select("rec_id", "imdb_id", "text")
 
 
 def release_date_pattern_coverage(raw: DataFrame) -> DataFrame:

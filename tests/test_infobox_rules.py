@@ -114,3 +114,84 @@ def test_clean_infoboxes(tables):
 def test_reconcile_sources(tables):
     folder, (infobox, catalog, _) = tables
     assert_same_rows(rows_of(M.reconcile_sources(infobox, catalog)), B.reconcile(folder))
+
+
+def _texts(folder, key, prepare=lambda t: t):
+    return [(r[0], r[1], prepare(r[2])) for r in B.parsed_field(folder, key, lambda t: None) if r[2] is not None]
+
+
+def test_money_coverage_and_unmatched(tables):
+    import re
+    folder, (infobox, _, _) = tables
+    def a(t):
+        return re.search(B.FORM_A, t, re.I)
+
+    def b(t):
+        return re.search(B.FORM_B, t, re.I)
+
+    for key, job, unmatched, prepare in (
+        ("Box office", I.box_office_pattern_coverage, I.box_office_unmatched, B.collapse),
+        ("Budget", I.budget_pattern_coverage, I.budget_unmatched, lambda t: re.sub(r"\[\d+\]\s*", "", B.collapse(t))),
+    ):
+        texts = _texts(folder, key, prepare)
+        n = len(texts)
+        one = sum(1 for *_, t in texts if a(t))
+        two = sum(1 for *_, t in texts if b(t))
+        both = sum(1 for *_, t in texts if a(t) and b(t))
+        neither = sum(1 for *_, t in texts if not a(t) and not b(t))
+        expected = [(n, one, two, both, neither, (n - neither) / n if n else None)]
+        assert_same_rows(rows_of(job(infobox)), expected)
+        assert_same_rows(rows_of(unmatched(infobox)), [x for x in texts if not a(x[2]) and not b(x[2])])
+
+
+def test_running_time_coverage_and_unmatched(tables):
+    import re
+    folder, (infobox, _, _) = tables
+    texts = _texts(folder, "Running time")
+    minutes = [bool(re.search(r"^\d*\s*m", t, re.I)) for *_, t in texts]
+    extract = [bool(re.search(r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m", t)) for *_, t in texts]
+    n = len(texts)
+    neither = sum(1 for m, e in zip(minutes, extract) if not m and not e)
+    expected = [(n, sum(minutes), sum(extract), neither, (n - neither) / n if n else None)]
+    assert_same_rows(rows_of(I.running_time_pattern_coverage(infobox)), expected)
+    assert_same_rows(rows_of(I.running_time_unmatched(infobox)), [x for x, m in zip(texts, minutes) if not m])
+
+
+def test_release_date_coverage(tables):
+    import re
+    folder, (infobox, _, _) = tables
+    texts = [t for *_, t in _texts(folder, "Release date")]
+    forms = [rf"{B.M}\s[123]\d,\s\d{{4}}", r"\d{4}.[01]\d.[123]\d", rf"{B.M}\s\d{{4}}", r"\d{4}"]
+    flags = [[bool(re.search(f, t)) for f in forms] for t in texts]
+    n = len(texts)
+    anyf = sum(1 for f in flags if any(f))
+    expected = [(n, *[sum(f[i] for f in flags) for i in range(4)], anyf, anyf / n if n else None)]
+    assert_same_rows(rows_of(I.release_date_pattern_coverage(infobox)), expected)
+
+
+def test_parse_failure_counts(tables):
+    import re
+    folder, (infobox, _, _) = tables
+    expected = []
+    for field, key, parse in (
+        ("box_office", "Box office", lambda t: B.money(t, False) is not None),
+        ("budget", "Budget", lambda t: B.money(t, True) is not None),
+        ("release_date", "Release date", lambda t: B.release_date(t) is not None),
+        ("running_time", "Running time", lambda t: t is not None and bool(re.search(r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m", t))),
+    ):
+        rows = B.parsed_field(folder, key, lambda t: None)
+        ok = sum(1 for r in rows if parse(r[2]))
+        expected.append((field, len(rows), ok, len(rows) - ok))
+    assert_same_rows(rows_of(I.parse_failure_counts(infobox)), expected)
+
+
+def test_infobox_column_profile(tables):
+    folder, (infobox, _, _) = tables
+    clean = B.clean_infoboxes(folder)
+    types = dict(imdb_id="string", rec_id="bigint", wikipedia_url="string", imdb_link="string", title="string",
+                 box_office="double", budget="double", release_date="date", running_time="double")
+    expected = [
+        (i + 1, c, types.get(c, "array<string>"), sum(1 for r in clean if r[c] is not None))
+        for i, c in enumerate(I.CLEAN_COLUMNS)
+    ]
+    assert_same_rows(rows_of(I.infobox_column_profile(infobox)), expected)
