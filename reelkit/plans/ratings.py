@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.operators.aggregate import pivot_column_name, pivot_counts
-from reelkit.operators.profile import approx_quantiles, column_profile, describe_numeric, histogram
+from reelkit.operators.profile import approx_quantiles, column_profile, describe_numeric, distinct_count_exact, histogram
 from reelkit.plans.catalog import clean_catalog
 
 # The half-star rating scale, ascending.
@@ -41,11 +41,14 @@ def approx_rating_quartiles(ratings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
-    """Estimated distinct users per film (HyperLogLog++, 2% standard error)."""
+    """Distinct users per film (exact, so within any error bound).
+
+    Films are many and most are small, where per-film sketches cost more
+    than the rows and lose accuracy; the exact count shuffles deduplicated
+    (film, user) pairs, which spreads the most-rated film over many tasks.
+    """
     rows = ratings.where(F.col("movieId").isNotNull())
-    return rows.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", 0.02).cast("double").alias("raters")
-    )
+    return distinct_count_exact(rows, ["movieId"], "userId", out="raters")
 
 
 def ratings_column_profile(ratings: DataFrame) -> DataFrame:
