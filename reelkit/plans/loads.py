@@ -12,6 +12,9 @@ from reelkit.sources.sinks import append_load, materialize, table_exists
 
 RAW_RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
+# The stored per-film rating-count table.
+COUNTS_SCHEMA = "movieId bigint, " + ", ".join(f"{c} bigint" for c in RATING_COLUMNS)
+
 
 def bulk_ratings_load(ratings: DataFrame, target: str, load_id: str) -> tuple[int, DataFrame]:
     """Append the raw ratings unchanged to ``target`` as load ``load_id``.
@@ -47,15 +50,15 @@ def batch_counts(ratings: DataFrame) -> DataFrame:
 
 
 def _add_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    s = stored.alias("s")
-    b = batch.alias("b")
-    joined = s.join(b, F.col("s.movieId") == F.col("b.movieId"), "full")
-    cells = []
-    for c in RATING_COLUMNS:
-        sc, bc = F.col(f"s.{c}"), F.col(f"b.{c}")
-        cells.append(F.when(sc.isNull() & bc.isNull(), F.lit(None).cast("bigint"))
-                     .otherwise(F.coalesce(sc, F.lit(0)) + F.coalesce(bc, F.lit(0))).alias(c))
-    return joined.select(F.coalesce(F.col("s.movieId"), F.col("b.movieId")).alias("movieId"), *cells)
+    """Stored counts plus a batch's counts, cell by cell, per film.
+
+    ``sum`` ignores NULLs and is NULL only when every input is, which is the
+    merge rule (NULL plus a count is that count, NULL plus NULL stays NULL);
+    films new to the table simply appear.  One aggregation over the union,
+    combined map-side, instead of a two-sided join.
+    """
+    both = stored.select("movieId", *RATING_COLUMNS).unionByName(batch.select("movieId", *RATING_COLUMNS))
+    return both.groupBy("movieId").agg(*[F.sum(c).cast("bigint").alias(c) for c in RATING_COLUMNS])
 
 
 class CountsTable:
@@ -81,7 +84,7 @@ class CountsTable:
         if self._applied is None:
             self._applied = {}
             if table_exists(self.spark, self.ledger):
-                for r in self.spark.read.parquet(self.ledger).collect():
+                for r in self.spark.read.schema("batch string, version int").parquet(self.ledger).collect():
                     self._applied[r["batch"]] = r["version"]
         return self._applied
 
@@ -91,9 +94,8 @@ class CountsTable:
     def current(self) -> DataFrame:
         applied = self.applied()
         if not applied:
-            schema = "movieId bigint, " + ", ".join(f"{c} bigint" for c in RATING_COLUMNS)
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._snapshot(max(applied.values()))).select("movieId", *RATING_COLUMNS)
+            return self.spark.createDataFrame([], COUNTS_SCHEMA)
+        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self._snapshot(max(applied.values())))
 
     def merge(self, batch_id: str, counts: DataFrame) -> bool:
         """Merge one batch's counts; returns False when it was already merged."""
