@@ -149,3 +149,13 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark, odd, out_dir):
     expected = ratings.select("userId", "movieId", "rating", F.timestamp_seconds("timestamp").alias("timestamp"))
     assert_same_rows(rows_of(out), rows_of(expected))
     assert RATINGS_SCHEMA.startswith("userId bigint")
+
+
+def test_quarantine_job_with_no_bad_records(spark, out_dir):
+    from reelkit.plans import jobs
+    from reelkit.sources.tables import INFOBOX_SCHEMA
+    folder = os.path.join(out_dir, "tables")
+    good = spark.createDataFrame([(0, "f.json", '{"Director": "A", "imdb_link": "tt0000001"}')], INFOBOX_SCHEMA)
+    good.write.parquet(os.path.join(folder, "infobox_records.parquet"))
+    out = jobs.quarantine_bad_records(spark, folder)
+    assert out.count() == 0 and out.columns == ["rec_id", "src_file", "body"]
