@@ -48,3 +48,26 @@ def test_csv_quoted_fields_with_commas_quotes_and_line_breaks(spark):
     assert rows[1]["overview"] == 'has, comma and "quotes"\nand a second line'
     assert rows[2]["overview"] is None and rows[2]["adult"] == "True"
     assert all(isinstance(r["id"], str) for r in rows)
+
+
+def test_jdbc_rows_carry_nested_values_as_json(spark):
+    from reelkit.sources.sinks import _jdbc_ready
+    df = spark.createDataFrame([(1, ["a", "b"], {"k": "v"})], "id long, arr array<string>, m map<string,string>")
+    row = _jdbc_ready(df).collect()[0]
+    assert row["id"] == 1 and row["arr"] == '["a","b"]' and row["m"] == '{"k":"v"}'
+
+
+def test_output_folders_follow_the_session(spark):
+    from reelkit.sources.locations import OUTPUT_CONF, output_root, run_folder
+    before = spark.conf.get(OUTPUT_CONF, None)
+    try:
+        spark.conf.set(OUTPUT_CONF, "/shared/out/")
+        assert output_root(spark) == "/shared/out"
+        a, b = run_folder(spark, "job"), run_folder(spark, "job")
+        assert a.startswith("/shared/out/job/run-") and a != b
+    finally:
+        if before is None:
+            spark.conf.unset(OUTPUT_CONF)
+        else:
+            spark.conf.set(OUTPUT_CONF, before)
+    assert output_root(spark).endswith("/reelkit")
