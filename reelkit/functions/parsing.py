@@ -93,6 +93,7 @@ def release_date_of_match_sql(m: str) -> str:
 
 
 def parse_release_date_sql(text: str) -> str:
+    """Date of the leftmost release-date form in the text (see the date helpers above)."""
     return release_date_of_match_sql(release_date_match_sql(text))
 
 
@@ -136,22 +137,27 @@ def is_blank_sql(text: str) -> str:
 # Column forms over a named column.
 
 def parse_box_office(column: str) -> Column:
+    """Dollar amount of a box-office text column (money forms respect case)."""
     return expr(parse_box_office_sql(ident(column)))
 
 
 def parse_budget(column: str) -> Column:
+    """Dollar amount of a budget text column (citations removed, case ignored)."""
     return expr(parse_budget_sql(ident(column)))
 
 
 def parse_release_date(column: str) -> Column:
+    """Date of a release-date text column."""
     return expr(parse_release_date_sql(ident(column)))
 
 
 def parse_running_time(column: str) -> Column:
+    """Minutes of a running-time text column; unmatched text gives 0."""
     return expr(parse_running_time_sql(ident(column)))
 
 
 def cast_lenient(column: str, to: str = "double") -> Column:
+    """A text column of plain decimal numbers cast to ``to``; other text gives NULL."""
     return expr(cast_lenient_sql(ident(column), to))
 
 

@@ -22,6 +22,7 @@ def ident(name: str) -> str:
 
 
 def expr(sql: str) -> Column:
+    """A Column from SQL expression text."""
     return F.expr(sql)
 
 

@@ -54,10 +54,12 @@ def parse_records(df: DataFrame, body: str = "body", out: str = "rec") -> DataFr
 
 
 def has_key_sql(rec: str, key: str) -> str:
+    """True when the record holds ``key`` (JSON null values included)."""
     return f"map_contains_key({rec}, {lit(key)})"
 
 
 def any_key_sql(rec: str, keys: Iterable[str]) -> str:
+    """True when the record holds any of ``keys``."""
     return "(" + " OR ".join(has_key_sql(rec, k) for k in keys) + ")"
 
 
@@ -80,6 +82,7 @@ def filter_by_keys(
 
 
 def keys_condition_sql(rec: str, any_of=(), all_of=(), none_of=()) -> str:
+    """Any of ``any_of``, all of ``all_of`` and none of ``none_of`` present."""
     parts = []
     if any_of:
         parts.append(any_key_sql(rec, any_of))
@@ -100,6 +103,7 @@ def fold_keys_sql(rec: str, keys: Sequence[str]) -> str:
 
 
 def drop_keys_sql(rec: str, keys: Iterable[str]) -> str:
+    """The record without ``keys``."""
     return f"map_filter({rec}, (k, v) -> NOT k IN {_in_list(keys)})"
 
 

@@ -49,6 +49,7 @@ def adult_domain_violations(catalog: DataFrame) -> DataFrame:
 
 
 def adult_value_counts(catalog: DataFrame) -> DataFrame:
+    """Frequencies of the raw ``adult`` text, most frequent first; NULL forms no group."""
     return value_counts(catalog, "adult")
 
 
@@ -58,10 +59,12 @@ def video_value_counts(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_column_profile(catalog: DataFrame) -> DataFrame:
+    """Every raw catalogue column: position, non-null and non-blank counts."""
     return column_profile(catalog, with_blank=True)
 
 
 def approx_column_cardinality(catalog: DataFrame) -> DataFrame:
+    """Distinct non-null values of every raw catalogue column, within 5%."""
     return approx_cardinality(catalog)
 
 

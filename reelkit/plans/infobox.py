@@ -306,18 +306,22 @@ def _field_rows(raw: DataFrame, key: str) -> DataFrame:
 
 
 def parse_box_office(raw: DataFrame) -> DataFrame:
+    """Chosen records with a non-null Box office: the text and its dollar amount."""
     return _field_rows(raw, "Box office").withColumn("value", PS.parse_box_office("text"))
 
 
 def parse_budget(raw: DataFrame) -> DataFrame:
+    """Chosen records with a non-null Budget: the text and its dollar amount."""
     return _field_rows(raw, "Budget").withColumn("value", PS.parse_budget("text"))
 
 
 def parse_release_date(raw: DataFrame) -> DataFrame:
+    """Chosen records with a non-null merged Release date: the text and its date."""
     return _field_rows(raw, "Release date").withColumn("value", PS.parse_release_date("text"))
 
 
 def parse_running_time(raw: DataFrame) -> DataFrame:
+    """Chosen records with a non-null merged Running time: the text and its minutes."""
     return _field_rows(raw, "Running time").withColumn("value", PS.parse_running_time("text"))
 
 
@@ -345,11 +349,13 @@ def _money_flags() -> dict[str, str]:
 
 
 def box_office_pattern_coverage(raw: DataFrame) -> DataFrame:
+    """How many box-office texts each money form recognises (case ignored)."""
     texts = _money_texts(raw, "Box office", PS.money_text_box_office_sql)
     return _coverage(texts, _money_flags(), "neither", None)
 
 
 def budget_pattern_coverage(raw: DataFrame) -> DataFrame:
+    """How many budget texts each money form recognises (case ignored)."""
     texts = _money_texts(raw, "Budget", PS.money_text_budget_sql)
     return _coverage(texts, _money_flags(), "neither", None)
 
@@ -360,10 +366,12 @@ def _money_unmatched(texts: DataFrame) -> DataFrame:
 
 
 def box_office_unmatched(raw: DataFrame) -> DataFrame:
+    """Box-office texts that neither money form recognises, for pattern review."""
     return _money_unmatched(_money_texts(raw, "Box office", PS.money_text_box_office_sql))
 
 
 def budget_unmatched(raw: DataFrame) -> DataFrame:
+    """Budget texts that neither money form recognises, for pattern review."""
     return _money_unmatched(_money_texts(raw, "Budget", PS.money_text_budget_sql))
 
 
@@ -372,6 +380,7 @@ def _running_texts(raw: DataFrame) -> DataFrame:
 
 
 def running_time_pattern_coverage(raw: DataFrame) -> DataFrame:
+    """How many running-time texts the minutes and duration forms recognise."""
     flags = {
         "minutes_form": f"coalesce(text RLIKE {lit(P.MINUTES_PREFIX)}, false)",
         "extract_form": PS.running_time_matched_sql("text"),
@@ -380,10 +389,12 @@ def running_time_pattern_coverage(raw: DataFrame) -> DataFrame:
 
 
 def running_time_unmatched(raw: DataFrame) -> DataFrame:
+    """Running-time texts that do not start with a minutes form."""
     return unmatched_rows(_running_texts(raw), "text", [P.MINUTES_PREFIX]).select("rec_id", "imdb_id", "text")
 
 
 def release_date_pattern_coverage(raw: DataFrame) -> DataFrame:
+    """How many release-date texts each of the four date forms recognises."""
     rows = _field_rows(raw, "Release date").where(F.col("text").isNotNull())
     forms = [P.DATE_FORM_1, P.DATE_FORM_2, P.DATE_FORM_3, P.DATE_FORM_4]
     flags = {f"form_{i + 1}": PS.release_date_form_sql("text", f) for i, f in enumerate(forms)}

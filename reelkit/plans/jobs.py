@@ -236,12 +236,14 @@ def _stream_source(path: str) -> str:
 
 
 def stream_ratings_ingest(spark, folder):
+    """Stream the ratings file into a typed Parquet table, exactly once; returns the table."""
     base = run_folder(spark, "stream_ratings_ingest")
     S.stream_ratings_ingest(spark, _stream_source(table_path(folder, "user_ratings")), base + "/ratings", base + "/checkpoint")
     return spark.read.parquet(base + "/ratings")
 
 
 def stream_rating_counts(spark, folder):
+    """Stream the ratings file into running per-film rating counts; returns the current counts."""
     base = run_folder(spark, "stream_rating_counts")
     S.stream_rating_counts(spark, _stream_source(table_path(folder, "user_ratings")), base + "/changes", base + "/checkpoint")
     return S.current_counts(spark, base + "/changes")
@@ -346,3 +348,19 @@ def original_language_value_counts(spark, folder):
 
 def choose_source_automatically(spark, folder):
     return M.choose_source_automatically(*_two(spark, folder))
+
+
+def _describe_jobs() -> None:
+    """Give each job the description of the plan it runs, where it has none."""
+    plans = (I, C, RT, M, L)
+    for name, job in list(globals().items()):
+        if name.startswith("_") or not callable(job) or job.__doc__ or getattr(job, "__module__", "") != __name__:
+            continue
+        for plan in plans:
+            target = getattr(plan, name, None)
+            if callable(target) and target.__doc__:
+                job.__doc__ = target.__doc__
+                break
+
+
+_describe_jobs()

@@ -73,6 +73,7 @@ def reconcile_sources(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def date_conflict(joined: DataFrame):
+    """Wiki date after 1996-01-01 and catalogue date before 1965-01-01 (a wrong match)."""
     return (F.col("release_date_wiki") > F.lit(CONFLICT_WIKI_AFTER).cast("date")) & (
         F.col("release_date_kaggle") < F.lit(CONFLICT_CATALOG_BEFORE).cast("date")
     )
@@ -85,6 +86,7 @@ def reconcile_sources_date_filtered(raw_infobox: DataFrame, catalog: DataFrame)
 
 
 def release_date_conflicts(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Matched films whose release dates reveal a wrong match."""
     joined = joined_sources(raw_infobox, catalog)
     return joined.where(date_conflict(joined)).select(
         "imdb_id", F.col("id").alias("kaggle_id"),
@@ -119,6 +121,7 @@ def film_etl(raw_infobox: DataFrame, catalog: DataFrame, ratings: DataFrame, tar
 
 
 def films_without_ratings(raw_infobox: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Reconciled films whose rating counts are all 0."""
     joined = movies_with_ratings(reconcile_sources(raw_infobox, catalog), rating_distribution(ratings))
     cond = F.lit(True)
     for c in RATING_COLUMNS:
@@ -127,10 +130,12 @@ def films_without_ratings(raw_infobox: DataFrame, catalog: DataFrame, ratings: D
 
 
 def head_movies(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The first five movies by imdb id and catalogue id."""
     return head_rows(reconcile_sources(raw_infobox, catalog), ["imdb_id", "kaggle_id"], 5)
 
 
 def sample_movies(raw_infobox: DataFrame, catalog: DataFrame, seed: int | None = None) -> DataFrame:
+    """Five movies drawn uniformly at random without replacement."""
     return sample_n(reconcile_sources(raw_infobox, catalog), 5, seed)
 
 
@@ -162,11 +167,13 @@ def _pairs(joined: DataFrame, wiki, kaggle) -> DataFrame:
 
 
 def compare_runtime(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Wiki and catalogue running times of matched films, missing as 0."""
     j = joined_sources(raw_infobox, catalog)
     return _pairs(j, F.coalesce("running_time", F.lit(0.0)), F.coalesce("runtime", F.lit(0.0)))
 
 
 def compare_budget(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Wiki and catalogue budgets of matched films, missing as 0."""
     j = joined_sources(raw_infobox, catalog)
     return _pairs(j, F.coalesce("budget_wiki", F.lit(0.0)), F.coalesce(F.col("budget_kaggle").cast("double"), F.lit(0.0)))
 
@@ -194,11 +201,13 @@ def compare_revenue_grid(raw_infobox: DataFrame, catalog: DataFrame) -> DataFram
 
 
 def compare_release_dates(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Wiki and catalogue release dates of matched films."""
     j = joined_sources(raw_infobox, catalog)
     return _pairs(j, F.col("release_date_wiki"), F.col("release_date_kaggle"))
 
 
 def compare_production_companies(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Wiki and catalogue production companies of matched films."""
     j = joined_sources(raw_infobox, catalog)
     return _pairs(j, F.col("production_companies_wiki"), F.col("production_companies_kaggle"))
 
@@ -208,10 +217,12 @@ def _titles(df: DataFrame) -> DataFrame:
 
 
 def title_mismatches(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Matched films whose wiki and catalogue titles differ (NULL differs)."""
     return _titles(column_mismatches(joined_sources(raw_infobox, catalog), "title_wiki", "title_kaggle"))
 
 
 def blank_titles(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Matched films whose catalogue title is NULL or empty."""
     return _titles(blank_values(joined_sources(raw_infobox, catalog), "title_kaggle"))
 
 
@@ -225,6 +236,7 @@ def language_value_counts(raw_infobox: DataFrame, catalog: DataFrame) -> DataFra
 
 
 def original_language_value_counts(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Frequencies of the catalogue original language among matched films."""
     j = joined_sources(raw_infobox, catalog)
     return value_counts(j, "original_language", dropna=False)
 

@@ -28,10 +28,12 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 
 
 def describe_ratings(ratings: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the ratings."""
     return describe_numeric(ratings, "rating")
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Ten equal-width bins of the ratings with their counts."""
     return histogram(ratings, "rating", bins=10)
 
 
@@ -52,6 +54,7 @@ def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_column_profile(ratings: DataFrame) -> DataFrame:
+    """Every ratings column: position, type and non-null count."""
     return column_profile(ratings, with_type=True)
 
 
