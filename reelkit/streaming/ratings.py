@@ -16,7 +16,12 @@ from reelkit.sources.sinks import table_exists
 from reelkit.sources.tables import RATINGS_SCHEMA
 
 
-def read_ratings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files taken into one micro-batch: a backlog is processed in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_ratings_stream(spark: SparkSession, path: str,
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The ratings files under ``path`` as a stream, oldest files first."""
     reader = spark.readStream.schema(RATINGS_SCHEMA).option("latestFirst", False)
     if max_files_per_trigger:
@@ -30,7 +35,7 @@ def typed_ratings(stream: DataFrame) -> DataFrame:
 
 
 def stream_ratings_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None):
+                          max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER):
     """Append the typed ratings stream to a Parquet sink, exactly once.
 
     The file sink records each committed micro-batch in its own log, and the
@@ -87,7 +92,7 @@ def _write_updates(changes: str, compact_every: int):
 
 
 def stream_rating_counts(spark: SparkSession, source: str, changes: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, compact_every: int = 50):
+                         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, compact_every: int = 50):
     """Maintain per-film rating counts from the ratings stream.
 
     The aggregation state lives in the checkpoint.  Each micro-batch emits
@@ -96,7 +101,10 @@ def stream_rating_counts(spark: SparkSession, source: str, changes: str, checkpo
     so the output is exactly once.  Every ``compact_every`` batches the
     change table is folded into a snapshot, so reading the current counts
     touches one snapshot and the changes after it, not the whole history.
-    Processes what is available, then stops.
+    Processes what is available, in micro-batches of at most
+    ``max_files_per_trigger`` files, then stops.  The number of state
+    partitions is fixed when the checkpoint is created, from
+    ``spark.sql.shuffle.partitions``; size it for the film count first.
     """
     counts = running_counts(read_ratings_stream(spark, source, max_files_per_trigger))
     query = (counts.writeStream.outputMode("update").foreachBatch(_write_updates(changes, compact_every))
