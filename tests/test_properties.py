@@ -107,3 +107,39 @@ def test_replace_is_idempotent_and_loads_add_up(spark):
     a = sinks.append_load(df, loads, "a")
     b = sinks.append_load(df.limit(100), loads, "b")
     assert spark.read.parquet(loads).count() == a + b == len(rows) + 100
+
+
+def test_record_parse_matches_python_json(spark):
+    import json
+
+    from reelkit.functions.json_values import json_type_sql
+    from reelkit.operators.records import parse_records
+
+    rnd = random.Random(8)
+    keys = ["Director", "director", "Release Date", "Release date", "Productioncompany ", "McCune–Reischauer",
+            "Русский", "a.b", "x y", "", "No. of episodes"]
+
+    def value(depth=0):
+        kind = rnd.choice(["s", "l", "i", "f", "n", "b", "o"] if depth < 2 else ["s", "i", "n"])
+        return {"s": lambda: rnd.choice(["", "x", "é\xa0ü", "[1]", '"q"']), "l": lambda: [value(depth + 1) for _ in range(rnd.randint(0, 3))],
+                "i": lambda: rnd.randint(-5, 10**12), "f": lambda: rnd.choice([1.5, -0.25, 1e20]), "n": lambda: None,
+                "b": lambda: rnd.choice([True, False]), "o": lambda: {rnd.choice(keys): value(depth + 1)}}[kind]()
+
+    bodies = []
+    for _ in range(500):
+        pairs = [(rnd.choice(keys), value()) for _ in range(rnd.randint(0, 6))]
+        bodies.append("{" + ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in pairs) + "}")
+    df = parse_records(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string"))
+    kinds = df.select("i", F.explode_outer("rec").alias("k", "v")).select("i", "k", F.expr(json_type_sql("v")).alias("t"))
+    got = {}
+    for r in kinds.collect():
+        if r["k"] is not None:
+            got.setdefault(r["i"], {})[r["k"]] = r["t"]
+
+    def kind(v):
+        return ("null" if v is None else "boolean" if isinstance(v, bool) else "number" if isinstance(v, (int, float))
+                else "string" if isinstance(v, str) else "array" if isinstance(v, list) else "object")
+
+    for i, b in enumerate(bodies):
+        expected = {k: kind(v) for k, v in json.loads(b).items()}
+        assert got.get(i, {}) == expected, b
