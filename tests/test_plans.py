@@ -76,3 +76,17 @@ def test_match_rate_joins_per_film_counts(sources):
     plan = plan_of(R.rating_match_rate(sources[2], sources[1]))
     first_join = plan.index("Join")
     assert "partial_count" in plan[first_join:]
+
+
+def test_reconcile_reads_only_needed_catalog_columns(sources):
+    plan = plan_of(M.reconcile_sources(sources[0], sources[1]))
+    catalog_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "imdb_id" in line and "adult" in line]
+    assert catalog_scan
+    for unused in ("homepage", "poster_path", "status", "src_line"):
+        assert unused not in catalog_scan[0], unused
+    assert "EqualTo(adult,False)" in plan
+
+
+def test_infobox_scan_reads_only_position_and_body(sources):
+    plan = plan_of(I.clean_infoboxes(sources[0]))
+    assert "ReadSchema: struct<rec_id:bigint,body:string>" in plan
