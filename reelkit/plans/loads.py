@@ -64,38 +64,39 @@ def _add_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
 class CountsTable:
     """A stored per-film rating-count table that merges batches once each.
 
-    Every merge writes a full new snapshot into its own folder
-    (``snapshots/version=N``) and then records the batch in a ledger; the
-    current table is the snapshot of the latest ledger entry.  A batch
-    already in the ledger is skipped, and a merge that stopped before its
-    ledger entry is redone over the same version, so no batch is ever
-    counted twice.
+    Every merge writes a full new snapshot into its own folder,
+    ``snapshots/version=N/batch=B``; the current table is the snapshot with
+    the highest version.  A folder becomes visible only when its write has
+    committed, so the committed folders double as the record of merged
+    batches: a batch already there is skipped, and a merge that stopped
+    part-way left nothing visible and is simply redone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.snapshots = path + "/snapshots"
-        self.ledger = path + "/ledger"
         self._applied: dict[str, int] | None = None
 
     def applied(self) -> dict[str, int]:
         """Batches merged so far and the version each produced."""
         if self._applied is None:
             self._applied = {}
-            if table_exists(self.spark, self.ledger):
-                for r in self.spark.read.schema("batch string, version int").parquet(self.ledger).collect():
+            if table_exists(self.spark, self.snapshots):
+                table = self.spark.read.schema(COUNTS_SCHEMA + ", version int, batch string").parquet(self.snapshots)
+                for r in table.select("version", "batch").distinct().collect():
                     self._applied[r["batch"]] = r["version"]
         return self._applied
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.snapshots}/version={version}"
+    def _snapshot(self, version: int, batch_id: str) -> str:
+        return f"{self.snapshots}/version={version}/batch={batch_id}"
 
     def current(self) -> DataFrame:
         applied = self.applied()
         if not applied:
             return self.spark.createDataFrame([], COUNTS_SCHEMA)
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self._snapshot(max(applied.values())))
+        batch_id, version = max(applied.items(), key=lambda kv: kv[1])
+        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self._snapshot(version, batch_id))
 
     def merge(self, batch_id: str, counts: DataFrame) -> bool:
         """Merge one batch's counts; returns False when it was already merged."""
@@ -104,9 +105,7 @@ class CountsTable:
             return False
         version = max(applied.values(), default=0) + 1
         merged = _add_cells(self.current(), counts.select("movieId", *RATING_COLUMNS))
-        merged.write.mode("overwrite").parquet(self._snapshot(version))
-        entry = self.spark.createDataFrame([(batch_id, version)], "batch string, version int")
-        entry.write.mode("append").parquet(self.ledger)
+        merged.write.mode("overwrite").parquet(self._snapshot(version, batch_id))
         applied[batch_id] = version
         return True
 
