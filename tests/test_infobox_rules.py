@@ -195,3 +195,28 @@ def test_infobox_column_profile(tables):
         for i, c in enumerate(I.CLEAN_COLUMNS)
     ]
     assert_same_rows(rows_of(I.infobox_column_profile(infobox)), expected)
+
+
+def test_records_to_table_keeps_every_key_and_value(tables):
+    import json
+
+    folder, (infobox, _, _) = tables
+    wide = I.records_to_table(infobox)
+    names = wide.columns[2:]
+    keys = sorted({k for row in B.load(folder, "infobox_records") for k in (B.parse_body(row["body"]) or {})})
+    assert len(names) == len(keys)
+    by_id = {r["rec_id"]: r for r in wide.collect()}
+    for row in B.load(folder, "infobox_records"):
+        rec = B.parse_body(row["body"])
+        if rec is None:
+            assert row["rec_id"] not in by_id
+            continue
+        got = by_id[row["rec_id"]]
+        for key, name in zip(keys, names):
+            value = got[name]
+            if key not in rec or rec[key] is None:
+                assert value is None, (key, value)
+            elif isinstance(rec[key], str):
+                assert value == rec[key]
+            else:
+                assert json.loads(value) == rec[key]

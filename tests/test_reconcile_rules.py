@@ -118,3 +118,14 @@ def test_head_and_sample(case):
     assert len(sample) == min(5, len(all_rows))
     assert all(r in all_rows for r in sample)
     assert sample == rows_of(M.sample_movies(infobox, catalog, seed=7))
+
+
+def test_choose_source_prefers_the_better_filled_side(case):
+    folder, (infobox, catalog, _), rows = case
+    out = {r["field"]: r for r in M.choose_source_automatically(infobox, catalog).collect()}
+    assert set(out) == {"title", "runtime", "budget", "revenue", "release_date", "language", "production_companies"}
+    for r in out.values():
+        assert r["matched_rows"] == len(rows)
+        assert r["chosen"] == ("wiki" if r["wiki_filled"] > r["kaggle_filled"] else "kaggle")
+    runtime_wiki = sum(1 for r in rows if r["w"]["running_time"] not in (None, 0))
+    assert out["runtime"]["wiki_filled"] == runtime_wiki
