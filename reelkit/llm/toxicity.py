@@ -23,9 +23,13 @@ from reelkit.llm.storage import documents
 SIZES = (3, 4, 5)
 BUCKET_BITS, DIMENSIONS = 18, 8
 #: Labelled documents of each class used for training, at most.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 1500
+#: Weight of all toxic texts in training; under a half, so that clean texts are left alone.
+TOXIC_WEIGHT = 0.25
+#: N-grams in fewer training texts say nothing reliable and count as 0.
+LEAST_TEXTS = 10
 #: Averages of many n-grams are small; this factor brings them to the scale of the weights.
-SCALE = 300.0
+SCALE = 1000.0
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -55,40 +59,46 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (np.concatenate(found), np.concatenate(where)) if found else (np.zeros(0, np.int32), np.zeros(0, np.int64))
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 120, rate: float = 0.05, seed: int = 0) -> tuple[np.ndarray, float]:
+def train(texts: list[str], toxic: list[int], steps: int = 80, rate: float = 0.05, seed: int = 0) -> tuple[np.ndarray, float]:
     """(number of each n-gram, bias) such that a text's logit is ``SCALE`` times the mean number plus the bias.
 
     Embeddings and class vectors are fitted together by Adam on all texts at once.
-    Both classes weigh the same, whatever their numbers.
+    The classes have fixed weights, whatever their numbers.
     """
     data, offsets = ta.utf8(pa.array(texts, pa.string()))
-    keys, counts = [], []
+    columns: tuple[list, list, list] = ([], [], [])
     for i, j in ta.chunks(offsets):
         bucket, text = subwords(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         ordered = np.sort((text + i) << BUCKET_BITS | bucket)
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
-        keys.append(ordered[first])
-        counts.append(np.diff(np.append(first, len(ordered))))
-    key, count = np.concatenate(keys), np.concatenate(counts).astype(np.float32)
-    text, bucket = (key >> BUCKET_BITS).astype(np.int32), (key & (1 << BUCKET_BITS) - 1).astype(np.int32)
-    share = count / np.maximum(np.bincount(text, count, len(texts)), 1)[text] * SCALE
+        count = np.diff(np.append(first, len(ordered)))
+        owner = ordered[first] >> BUCKET_BITS
+        share = SCALE * count / np.maximum(np.bincount(owner, count, len(texts)), 1)[owner]
+        for column, part, kind in zip(columns, (owner, ordered[first] & (1 << BUCKET_BITS) - 1, share), (np.int32, np.int32, np.float32)):
+            column.append(part.astype(kind))
+    text, bucket, share = map(np.concatenate, columns)
+    known = np.bincount(bucket, minlength=1 << BUCKET_BITS) >= LEAST_TEXTS
+    text, bucket, share = (column[known[bucket]] for column in (text, bucket, share))
+    bucket, size = (np.cumsum(known) - 1)[bucket], int(known.sum())
     label = np.array(toxic, np.float64)
-    weight = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
+    weight = np.where(label == 1, TOXIC_WEIGHT / max(label.sum(), 1), (1 - TOXIC_WEIGHT) / max((1 - label).sum(), 1))
 
     random = np.random.default_rng(seed)
-    parameters = [random.normal(0, 0.01, (1 << BUCKET_BITS, DIMENSIONS)), random.normal(0, 0.5, DIMENSIONS), np.zeros(1)]
+    parameters = [random.normal(0, 0.01, (size, DIMENSIONS)), random.normal(0, 0.5, DIMENSIONS), np.zeros(1)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     for step in range(1, steps + 1):
         embeddings, classes, bias = parameters
         logits = np.bincount(text, share * (embeddings @ classes)[bucket], len(texts)) + bias[0]
         error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - label) * weight
-        per_bucket = np.bincount(bucket, share * error[text], 1 << BUCKET_BITS)
+        per_bucket = np.bincount(bucket, share * error[text], size)
         gradients = [np.outer(per_bucket, classes), embeddings.T @ per_bucket, np.array([error.sum()])]
         for p, g, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             p -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-10)
-    return (parameters[0] @ parameters[1]).astype(np.float32), float(parameters[2][0])
+    numbers = np.zeros(1 << BUCKET_BITS, np.float32)
+    numbers[known] = parameters[0] @ parameters[1]
+    return numbers, float(parameters[2][0])
 
 
 def _score(numbers: np.ndarray, bias: float):
