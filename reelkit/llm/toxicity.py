@@ -25,11 +25,11 @@ BUCKET_BITS, DIMENSIONS = 18, 8
 #: Labelled documents of each class used for training, at most.
 SAMPLE_PER_CLASS = 1500
 #: Weight of all toxic texts in training; under a half, so that clean texts are left alone.
-TOXIC_WEIGHT = 0.25
+TOXIC_WEIGHT = 0.15
 #: N-grams in fewer training texts say nothing reliable and count as 0.
 LEAST_TEXTS = 10
 #: Averages of many n-grams are small; this factor brings them to the scale of the weights.
-SCALE = 1000.0
+SCALE = 300.0
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -59,7 +59,7 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (np.concatenate(found), np.concatenate(where)) if found else (np.zeros(0, np.int32), np.zeros(0, np.int64))
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 80, rate: float = 0.05, seed: int = 0) -> tuple[np.ndarray, float]:
+def train(texts: list[str], toxic: list[int], steps: int = 150, rate: float = 0.05, seed: int = 0) -> tuple[np.ndarray, float]:
     """(number of each n-gram, bias) such that a text's logit is ``SCALE`` times the mean number plus the bias.
 
     Embeddings and class vectors are fitted together by Adam on all texts at once.
