@@ -110,6 +110,13 @@ def spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + counts, counts)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte: itself if visible, else one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return dict(zip(visible, visible)) | {b: 256 + k for k, b in enumerate(hidden)}
+
+
 class _Encoder:
     """A tokenizer and the ids of the pieces it has met."""
 
@@ -120,6 +127,7 @@ class _Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = _byte_letters()
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
@@ -133,8 +141,9 @@ class _Encoder:
         new = [k for k, key in enumerate(keys.tolist()) if key not in self.numbers]
         if not new:
             return
-        pieces = [data[starts[k] : ends[k]].tobytes().decode() for k in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        tokenize, content = self.tokenizer.model.tokenize, data.tobytes()
+        pieces = (content[a:b].decode("latin-1").translate(self.letters) for a, b in zip(starts[new].tolist(), ends[new].tolist()))
+        found = [[t.id for t in tokenize(piece)] for piece in pieces]
         known, sizes = len(self.numbers), np.array([len(x) for x in found])
         while known + len(new) > len(self.begins):
             self.begins, self.counts = np.resize(self.begins, 2 * len(self.begins)), np.resize(self.counts, 2 * len(self.counts))
