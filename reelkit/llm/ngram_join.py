@@ -13,8 +13,8 @@ so links are not listed one by one:
 * in each bucket every text is first compared with one hub, the member that
   shares most buckets with others;
 * texts that a hub already ties together need no further comparison; every
-  pair of a bucket that still lies in different classes is compared in a second
-  pass, so no link between classes is lost to the choice of hubs.
+  pair of a bucket that still lies in different classes is compared in a
+  second pass, so no link between classes is lost to the choice of hubs.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ from reelkit.llm import text_arrays as ta
 from reelkit.llm.components import connected_components
 from reelkit.llm.storage import documents, written
 
+#: Buckets up to this size are compared by a join of pairs, larger ones in blocks.
+SMALL_BUCKET = 64
+#: Texts on either side of a block.
+BLOCK = 1024
+
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = 64) -> tuple[int, int]:
     """(bands, rows) finding a pair at ``threshold`` with at least probability ``recall``.
@@ -113,6 +118,56 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _linked_in_block(threshold: float, width: int = 4096):
+    """Links between the probes and the other texts of a block: for each probe and class the smallest id."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, classes, probe = (table.column(c).to_numpy() for c in ("id", "class", "probe"))
+        grams = table.column("grams").combine_chunks()
+        sizes = grams.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        flat, owner = grams.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(ids)), sizes)
+        order = np.argsort(flat, kind="stable")
+        flat, owner = flat[order], owner[order]
+        number = np.cumsum(np.append(False, flat[1:] != flat[:-1]))
+        common = np.bincount(number)[number] > 1
+        number, owner = number[common], owner[common]
+        number = np.cumsum(np.append(False, number[1:] != number[:-1])) if len(number) else number
+        probes, others = np.flatnonzero(probe), np.flatnonzero(~probe)
+        shared = np.zeros((len(probes), len(others)), np.float32)
+        for start in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+            low, high = np.searchsorted(number, (start, start + width))
+            has = np.zeros((len(ids), width), np.float32)
+            has[owner[low:high], number[low:high] - start] = 1
+            shared += has[probes] @ has[others].T
+        similar = shared >= threshold * (sizes[probes][:, None] + sizes[others][None, :] - shared.astype(np.float64))
+        similar &= classes[probes][:, None] != classes[others][None, :]
+        links = {}
+        for p, o in zip(*np.nonzero(similar)):
+            a, b = int(ids[probes[p]]), int(ids[others[o]])
+            key = (a, int(classes[others[o]]))
+            links[key] = min(b, links.get(key, b))
+        found = [(min(a, b), max(a, b)) for (a, _), b in links.items()]
+        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+
+    return run
+
+
+def _verified_in_blocks(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between classes in large buckets: texts outside the main class against all others."""
+    outside = F.col("class") != F.col("main")
+    bucket = ["band", "value"]
+    probes = mixed.filter(outside).groupBy(*bucket).agg(F.count("*").alias("probes"))
+    sized = mixed.join(probes, bucket).withColumn("rows", F.ceil(F.col("probes") / BLOCK).cast("long")).withColumn("columns", F.ceil(F.col("size") / BLOCK).cast("long"))
+    place = F.xxhash64("id")
+    across = sized.filter(outside).select(
+        *bucket, "id", "class", F.lit(True).alias("probe"), F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column")
+    )
+    down = sized.select(
+        *bucket, "id", "class", F.lit(False).alias("probe"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), F.pmod(place, "columns").alias("column")
+    )
+    return across.union(down).join(sets, "id").groupBy(*bucket, "row", "column").applyInArrow(_linked_in_block(threshold), "a long, b long").distinct()
+
+
 def ngram_jaccard_join(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     n: int = 5, threshold: float = 0.8, recall: float = 0.999,
@@ -120,8 +175,9 @@ def ngram_jaccard_join(
     """One row per distinct id: ``(id_col, class_id, n_links)``.
 
     ``class_id`` is the smallest id that the document is linked to, directly or
-    through others; ``n_links`` counts the links that were verified for its text
-    plus those to its exact copies, so it is 0 exactly for documents without any.
+    through others; ``n_links`` counts the links verified to tie its text to others
+    of the class plus those to its exact copies, so it is 0 exactly for documents
+    without any.  Links within a class that nothing depends on are not all counted.
     Words are compared as written.  Texts of fewer than ``n`` words are one
     shingle; texts that are null or have no words link to nothing.  Rows with a
     null id are left out, and rows repeating an id count as one document,
@@ -153,19 +209,21 @@ def ngram_jaccard_join(
 
     placed = written(
         buckets.join(classes.withColumnRenamed("node", "id"), "id", "left")
-        .select("band", "value", "id", F.coalesce("component", "id").alias("class")), "placed"
+        .select("band", "value", "size", "id", F.coalesce("component", "id").alias("class")), "placed"
     )
     counted = placed.groupBy("band", "value", "class").agg(F.count("*").alias("size"))
     main = counted.groupBy("band", "value").agg(F.max(F.struct("size", "class")).alias("top"), F.count("*").alias("classes")).filter("classes > 1")
-    mixed = placed.join(main.select("band", "value", F.col("top.class").alias("main")), ["band", "value"])
-    apart = mixed.filter("class <> main").select("band", "value", F.col("id").alias("a"), F.col("class").alias("class_a"))
+    mixed = written(placed.join(main.select("band", "value", F.col("top.class").alias("main")), ["band", "value"]), "mixed")
+    small = mixed.filter(F.col("size") <= SMALL_BUCKET)
+    apart = small.filter("class <> main").select("band", "value", F.col("id").alias("a"), F.col("class").alias("class_a"))
     rest = (
-        apart.join(mixed, ["band", "value"])
+        apart.join(small, ["band", "value"])
         .filter((F.col("class") != F.col("class_a")) & ((F.col("class") == F.col("main")) | (F.col("a") < F.col("id"))))
         .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    further = written(_verified(rest, sets, threshold), "links")
+    in_blocks = _verified_in_blocks(mixed.filter(F.col("size") > SMALL_BUCKET), sets, threshold)
+    further = written(_verified(rest, sets, threshold).union(in_blocks).distinct(), "links")
     if not further.isEmpty():
         links = written(links.union(further), "links")
         classes = connected_components(links)
