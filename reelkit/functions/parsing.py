@@ -126,7 +126,10 @@ def extract_imdb_id_sql(link: str) -> str:
 def cast_lenient_sql(text: str, to: str = "double") -> str:
     """Plain decimal text to a number; anything else gives NULL."""
     number = f"CASE WHEN {text} RLIKE {lit(P.PLAIN_NUMBER)} THEN try_cast({text} AS double) END"
-    return number if to == "double" else f"try_cast({number} AS {to})"
+    if to == "double":
+        return number
+    # Whole numbers are cast straight from text: a double keeps only 53 bits.
+    return f"CASE WHEN {text} RLIKE {lit(P.WHOLE_NUMBER)} THEN try_cast({text} AS {to}) ELSE try_cast({number} AS {to}) END"
 
 
 def is_blank_sql(text: str) -> str:

@@ -53,7 +53,10 @@ MINUTES_PREFIX = r"(?iU)^[0-9]*\s*m"
 IMDB_ID = r"tt[0-9]{7}"
 
 # A plain decimal number: sign, digits, optional fraction and exponent.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+# A whole number: sign and digits.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # Text that is empty after removing white space (Unicode spaces and the
 # ASCII separator controls included).

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,55 +158,22 @@ def constant_columns(df: DataFrame) -> DataFrame:
     return agg.select(_stack(rows)).where("constant").select("column")
 
 
-def distinct_count_by(df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01,
-                      exact_below: int = 5000, out: str = "distinct") -> DataFrame:
-    """Distinct non-null ``value`` per group: a sketch where it is accurate,
-    an exact count where it is not.
+#: Log2 of the registers of a distinct-count sketch; the error is about 1%, small counts are nearly exact.
+SKETCH_BITS = 14
 
-    Every group first gets a HyperLogLog++ estimate (one pass, sketches
-    combined map-side).  Below ``exact_below`` a single register collision
-    can move a sketch by several percent, so those groups are counted
-    exactly in a second pass restricted to their rows by a semi-join; the
-    large groups, which hold most rows, keep their estimate, whose
-    relative error there is well under 1%.
-    """
-    cols = [q(k).alias(k) for k in keys]
-    rows = df.select(*cols, q(value).alias("__v"))
-    sketch = rows.groupBy(*keys).agg(F.approx_count_distinct("__v", rsd).alias("__estimate"))
-    small = sketch.where(F.col("__estimate") < exact_below).select(*keys)
-    exact = rows.join(small, list(keys), "left_semi").groupBy(*keys).agg(F.count_distinct("__v").alias("__exact"))
-    joined = sketch.join(exact, list(keys), "left")
-    return joined.select(*keys, F.coalesce("__exact", "__estimate").cast("double").alias(out))
-
-
-def distinct_count_exact(df: DataFrame, keys: Sequence[str], value: str, out: str = "distinct") -> DataFrame:
-    """Exact distinct non-null ``value`` per group, safe under skewed groups.
-
-    The (group, value) pairs are deduplicated first, shuffled on the pair,
-    so a group holding a large share of the rows is spread over many tasks;
-    the per-group count then combines map-side.  With many small groups this
-    is also cheaper than sketches: Spark's HyperLogLog++ keeps a dense
-    register array for every group in every task.
-    """
-    pairs = df.select(*[q(k).alias(k) for k in keys], q(value).alias("__v")).distinct()
-    return pairs.groupBy(*keys).agg(F.count("__v").cast("double").alias(out))
 
+def distinct_estimate(value: Column) -> Column:
+    """Estimated number of distinct non-null values, from sketches merged across tasks."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))), F.lit(0)).cast("double")
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column, values compared as text.
 
-    The table is unpivoted to (column, value) pairs; each column gets a
-    sketch, and columns with few distinct values are counted exactly (see
-    :func:`distinct_count_by`).
-    """
+def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Estimated distinct non-null values per column, values compared as text; one scan."""
     columns = list(columns or df.columns)
-    pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), q(c).cast("string").alias("value")) for c in columns
+    counts = df.agg(*[distinct_estimate(q(c).cast("string")).alias(f"n{i}") for i, c in enumerate(columns)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("distinct_values")) for i, c in enumerate(columns)
     ])))
-    counts = distinct_count_by(pairs, ["column"], "value", rsd=rsd, out="distinct_values")
-    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "pos int, column string")
-    out = names.join(counts, "column", "left")
-    return out.orderBy("pos").select("column", F.coalesce("distinct_values", F.lit(0.0)).alias("distinct_values"))
 
 
 def pair_grid(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions.parsing import cast_lenient, try_cast
+from reelkit.functions.patterns import PLAIN_NUMBER, WHOLE_NUMBER
+from reelkit.functions.sql import lit
 from reelkit.operators.audits import domain_violations
 from reelkit.operators.profile import approx_cardinality, column_profile, value_counts
 from reelkit.sources.tables import CATALOG_COLUMNS
@@ -43,6 +45,47 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     return rows.select(*[typed.get(c, F.col(c)).alias(c) for c in CATALOG_COLUMNS])
 
 
+def _conversions() -> dict[str, tuple[bool, str]]:
+    """Typed column: whether a failed value may stop the film job, and SQL telling if its text converts."""
+    whole = "({c} RLIKE " + lit(WHOLE_NUMBER) + " AND try_cast({c} AS bigint) IS NOT NULL)"
+    number = "({c} RLIKE " + lit(PLAIN_NUMBER) + ")"
+    day = "({c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' AND try_to_date({c}, 'yyyy-MM-dd') IS NOT NULL)"
+    count = f"({whole} OR ({number} AND NOT {{c}} RLIKE {lit(WHOLE_NUMBER)} AND try_cast(try_cast({{c}} AS double) AS bigint) = try_cast({{c}} AS double)))"
+    kinds = {"budget": (True, whole), "id": (True, whole), "popularity": (True, number), "release_date": (True, day),
+             "revenue": (False, number), "runtime": (False, number), "vote_average": (False, number), "vote_count": (False, count)}
+    return {c: (strict, sql.replace("{c}", f"`{c}`").replace("{{", "{").replace("}}", "}")) for c, (strict, sql) in kinds.items()}
+
+
+def catalog_conversion_failures(catalog: DataFrame) -> DataFrame:
+    """Every non-adult catalogue value that does not fit its column's type: ``(src_line, column, strict, value)``."""
+    cells = [F.struct(F.lit(c).alias("column"), F.lit(strict).alias("strict"), F.col(c).alias("value"), F.expr(sql).alias("fits"))
+             for c, (strict, sql) in _conversions().items()]
+    rows = non_adult_rows(catalog).select("src_line", F.inline(F.array(*cells)))
+    return rows.where("value <> '' AND NOT fits").drop("fits")
+
+
+def catalog_conversion_report(catalog: DataFrame, fail_on_strict: bool = False) -> DataFrame:
+    """Per typed column of :func:`clean_catalog`: texts present, converted and failed.
+
+    With ``fail_on_strict`` the report raises an error when a column that the
+    film job depends on holds text that does not convert.
+    """
+    aggs = []
+    for c, (_, sql) in _conversions().items():
+        there = F.col(c) != ""
+        aggs += [F.count(F.when(there, 1)).alias(f"{c}_present"), F.count(F.when(there & F.expr(sql), 1)).alias(f"{c}_converted")]
+    counts = non_adult_rows(catalog).agg(*aggs)
+    rows = [F.struct(F.lit(c).alias("column"), F.lit(strict).alias("strict"), F.col(f"{c}_present").alias("present"),
+                     F.col(f"{c}_converted").alias("converted"), (F.col(f"{c}_present") - F.col(f"{c}_converted")).alias("failed"))
+            for c, (strict, _) in _conversions().items()]
+    report = counts.select(F.inline(F.array(*rows)))
+    if fail_on_strict:
+        failed = [r["column"] for r in report.where("strict AND failed > 0").collect()]
+        if failed:
+            raise ValueError(f"text that does not convert in {', '.join(failed)}")
+    return report
+
+
 def adult_domain_violations(catalog: DataFrame) -> DataFrame:
     """Rows whose ``adult`` is neither True nor False (NULL included)."""
     return domain_violations(catalog, "adult", ["True", "False"])

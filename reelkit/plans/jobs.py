@@ -2,15 +2,12 @@
 tables (``infobox_records``, ``movie_catalog``, ``user_ratings`` as Parquet)
 and returns its result as a DataFrame.
 
-Jobs that write tables write them under a new run folder inside the
-cluster's shared output folder (see :mod:`reelkit.sources.locations`) and
-return what they wrote, read back.
+Jobs that write tables write them inside the cluster's shared output folder
+(see :mod:`reelkit.sources.locations`) and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkit.plans import catalog as C
@@ -19,7 +16,7 @@ from reelkit.plans import loads as L
 from reelkit.plans import movies as M
 from reelkit.plans import ratings as RT
 from reelkit.sources import sinks
-from reelkit.sources.locations import run_folder
+from reelkit.sources.locations import job_folder
 from reelkit.sources.tables import read_infobox_records, read_movie_catalog, read_user_ratings, table_path
 from reelkit.streaming import ratings as S
 
@@ -40,7 +37,7 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_records(spark, folder):
     """Set aside bodies that are not JSON objects in a quarantine table."""
-    out = run_folder(spark, "quarantine") + "/quarantine"
+    out = job_folder(spark, "quarantine") + "/quarantine"
     sinks.replace_table(I.quarantine_bad_records(_infobox(spark, folder)), out)
     return spark.read.parquet(out)
 
@@ -213,20 +210,32 @@ def rating_match_rate(spark, folder):
     return RT.rating_match_rate(_ratings(spark, folder), _catalog(spark, folder))
 
 
-def _load_id(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:16]
+def rating_counts_by_year(spark, folder):
+    return RT.rating_counts_by_year(_ratings(spark, folder))
+
+
+def rating_value_drift(spark, folder):
+    return RT.rating_value_drift(_ratings(spark, folder))
+
+
+def current_ratings(spark, folder):
+    return RT.current_ratings(_ratings(spark, folder))
+
+
+def catalog_conversion_report(spark, folder):
+    return C.catalog_conversion_report(_catalog(spark, folder))
 
 
 def bulk_ratings_load(spark, folder):
     """Append the ratings file to a ratings table; returns the rows appended."""
-    source = table_path(folder, "user_ratings")
-    target = run_folder(spark, "bulk_ratings_load") + "/ratings"
-    _, loaded = L.bulk_ratings_load(_ratings(spark, folder), target, _load_id(source))
+    ratings = _ratings(spark, folder)
+    target = job_folder(spark, "bulk_ratings_load") + "/ratings"
+    _, loaded = L.bulk_ratings_load(ratings, target, L.content_id(ratings))
     return loaded
 
 
 def rating_counts_upsert(spark, folder):
-    path = run_folder(spark, "rating_counts_upsert") + "/rating_counts"
+    path = job_folder(spark, "rating_counts_upsert") + "/rating_counts"
     return L.rating_counts_upsert(_ratings(spark, folder), path)
 
 
@@ -237,14 +246,14 @@ def _stream_source(path: str) -> str:
 
 def stream_ratings_ingest(spark, folder):
     """Stream the ratings file into a typed Parquet table, exactly once; returns the table."""
-    base = run_folder(spark, "stream_ratings_ingest")
+    base = job_folder(spark, "stream_ratings_ingest")
     S.stream_ratings_ingest(spark, _stream_source(table_path(folder, "user_ratings")), base + "/ratings", base + "/checkpoint")
     return spark.read.parquet(base + "/ratings")
 
 
 def stream_rating_counts(spark, folder):
     """Stream the ratings file into running per-film rating counts; returns the current counts."""
-    base = run_folder(spark, "stream_rating_counts")
+    base = job_folder(spark, "stream_rating_counts")
     S.stream_rating_counts(spark, _stream_source(table_path(folder, "user_ratings")), base + "/changes", base + "/checkpoint")
     return S.current_counts(spark, base + "/changes")
 
@@ -261,14 +270,14 @@ def reconcile_sources(spark, folder):
 
 def reconcile_sources_date_filtered(spark, folder):
     """Write the date-filtered movies table, failing if the table exists."""
-    out = run_folder(spark, "reconcile_sources_date_filtered") + "/movies"
+    out = job_folder(spark, "reconcile_sources_date_filtered") + "/movies"
     sinks.create_table(M.reconcile_sources_date_filtered(*_two(spark, folder)), out)
     return spark.read.parquet(out)
 
 
 def film_etl(spark, folder):
     """Publish movies, ratings and movies_w_ratings; returns movies_w_ratings."""
-    base = run_folder(spark, "film_etl")
+    base = job_folder(spark, "film_etl")
     targets = {name: f"{base}/{name}" for name in ("movies", "ratings", "movies_w_ratings")}
     M.film_etl(*_two(spark, folder), _ratings(spark, folder), targets)
     return spark.read.parquet(targets["movies_w_ratings"])

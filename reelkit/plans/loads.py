@@ -3,12 +3,14 @@ of the per-film rating counts."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.operators.aggregate import pivot_counts
-from reelkit.plans.ratings import RATING_COLUMNS, RATING_VALUES
-from reelkit.sources.sinks import append_load, materialize, table_exists
+from reelkit.plans.ratings import RATING_COLUMNS, rating_distribution
+from reelkit.sources.sinks import append_load, table_exists
+from reelkit.sources.tables import RATINGS_SCHEMA
 
 RAW_RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
@@ -30,23 +32,17 @@ def bulk_ratings_load(ratings: DataFrame, target: str, load_id: str) -> tuple[in
     report = spark.createDataFrame([(load_id, rows)], "load_id string, rows bigint")
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(target + "_loads"))
-    loaded = spark.read.parquet(target).where(F.col("load_id") == load_id).select(*RAW_RATING_COLUMNS)
+    loaded = spark.read.schema(f"{RATINGS_SCHEMA}, load_id string").parquet(target).where(F.col("load_id") == load_id).select(*RAW_RATING_COLUMNS)
     return rows, loaded
 
 
 # ---------------------------------------------------------------- counts upsert
 
-def batch_of(timestamp) -> "F.Column":
-    """Batch of a rating: the UTC calendar year of its timestamp, or 'null'."""
-    year = F.year(F.date_from_unix_date(F.floor(timestamp / 86400).cast("int")))
-    return F.coalesce(year.cast("string"), F.lit("null"))
-
-
-def batch_counts(ratings: DataFrame) -> DataFrame:
-    """Per batch and film, the rating counts of that batch (one aggregation)."""
-    tagged = ratings.withColumn("batch", batch_of(F.col("timestamp")))
-    return pivot_counts(tagged, key="movieId", pivot="rating", counted="userId",
-                        values=RATING_VALUES, prefix="rating", extra_keys=["batch"])
+def content_id(df: DataFrame) -> str:
+    """A name for the rows of a table: equal rows in any order give the same name."""
+    row = F.xxhash64(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).cast("decimal(20,0)")
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+    return hashlib.sha1(f"{rows}:{total}".encode()).hexdigest()[:16]
 
 
 def _add_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -110,18 +106,14 @@ class CountsTable:
         return True
 
 
-def rating_counts_upsert(ratings: DataFrame, path: str) -> DataFrame:
-    """Merge the ratings into the stored counts one batch per UTC year, in
-    ascending order, rows without a timestamp last; return the stored table.
+def rating_counts_upsert(ratings: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
+    """Merge a load of ratings into the stored counts; return the stored table.
 
-    All batch counts come from one aggregation, checkpointed; only the batch
-    names (years) reach the driver.
+    A load is known by ``load_id``, or else by its content, so a load that comes
+    again changes nothing, while late ratings of earlier years are added like
+    any others.  All years of a load are summed in one aggregation and stored in
+    one write; the sums per film are the same as year by year.
     """
-    spark = ratings.sparkSession
-    per_batch = materialize(batch_counts(ratings))
-    names = [r["batch"] for r in per_batch.select("batch").distinct().collect()]
-    order = sorted(n for n in names if n != "null") + (["null"] if "null" in names else [])
-    table = CountsTable(spark, path)
-    for name in order:
-        table.merge(name, per_batch.where(F.col("batch") == name))
+    table = CountsTable(ratings.sparkSession, path)
+    table.merge(load_id or content_id(ratings), rating_distribution(ratings))
     return table.current()

@@ -15,7 +15,7 @@ from reelkit.operators.sampling import head_rows, sample_n
 from reelkit.plans.catalog import catalog_ids, clean_catalog
 from reelkit.plans.infobox import deduped_films, wiki_films
 from reelkit.plans.ratings import RATING_COLUMNS, rating_distribution
-from reelkit.sources.sinks import materialize, replace_table
+from reelkit.sources.sinks import materialize, replace_tables
 
 SUFFIXES = ("_wiki", "_kaggle")
 
@@ -109,14 +109,13 @@ def film_etl(raw_infobox: DataFrame, catalog: DataFrame, ratings: DataFrame, tar
     """Build and publish ``movies``, ``ratings`` and ``movies_w_ratings``.
 
     ``targets`` maps each table name to a folder or JDBC table.  All three
-    tables are computed and checkpointed before any is replaced.  Returns
+    tables are computed and checkpointed, then replaced together.  Returns
     the published ``movies_w_ratings``.
     """
     movies = materialize(reconcile_sources(raw_infobox, catalog))
     counts = materialize(rating_distribution(ratings))
     joined = materialize(movies_with_ratings(movies, counts))
-    for df, name in ((movies, "movies"), (counts, "ratings"), (joined, "movies_w_ratings")):
-        replace_table(df, targets[name])
+    replace_tables([(movies, targets["movies"]), (counts, targets["ratings"]), (joined, targets["movies_w_ratings"])])
     return joined
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.operators.aggregate import pivot_column_name, pivot_counts
-from reelkit.operators.profile import approx_quantiles, column_profile, describe_numeric, distinct_count_exact, histogram
+from reelkit.operators.profile import approx_quantiles, column_profile, describe_numeric, distinct_estimate, histogram
 from reelkit.plans.catalog import clean_catalog
 
 # The half-star rating scale, ascending.
@@ -43,14 +43,45 @@ def approx_rating_quartiles(ratings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
-    """Distinct users per film (exact, so within any error bound).
+    """Estimated distinct users per film, within about 1%; only sketches are shuffled."""
+    return ratings.where(F.col("movieId").isNotNull()).groupBy("movieId").agg(distinct_estimate(F.col("userId")).alias("raters"))
 
-    Films are many and most are small, where per-film sketches cost more
-    than the rows and lose accuracy; the exact count shuffles deduplicated
-    (film, user) pairs, which spreads the most-rated film over many tasks.
+
+def _year(timestamp: Column) -> Column:
+    """UTC calendar year of Unix seconds."""
+    return F.year(F.date_from_unix_date(F.floor(timestamp / 86400).cast("int")))
+
+
+def rating_counts_by_year(ratings: DataFrame) -> DataFrame:
+    """:func:`rating_distribution` per film and UTC year; ratings without a time have year NULL."""
+    dated = ratings.withColumn("year", _year(F.col("timestamp")))
+    counts = pivot_counts(dated, key="movieId", pivot="rating", counted="userId",
+                          values=RATING_VALUES, prefix="rating", extra_keys=["year"])
+    return counts.select("movieId", "year", *RATING_COLUMNS)
+
+
+def rating_value_drift(ratings: DataFrame) -> DataFrame:
+    """Per UTC year, how many ratings have each value of the scale, and their share of the year."""
+    rows = ratings.where(F.col("timestamp").isNotNull() & F.col("rating").isin(RATING_VALUES))
+    years = rows.groupBy(_year(F.col("timestamp")).alias("year")).agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count(F.when(F.col("rating") == v, 1)).alias(c) for v, c in zip(RATING_VALUES, RATING_COLUMNS)])
+    values = F.array(*[F.struct(F.lit(v).alias("rating"), F.col(c).alias("count")) for v, c in zip(RATING_VALUES, RATING_COLUMNS)])
+    return years.select("year", "total", F.inline(values)).select(
+        "year", "rating", "count", (F.col("count") / F.col("total")).alias("share"))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest rating of each film, and how many different ratings they gave it.
+
+    Rows that repeat exactly are removed first, so blocks loaded twice change
+    nothing.  Of ratings given at the same time the highest counts; one without a
+    time is the earliest.
     """
-    rows = ratings.where(F.col("movieId").isNotNull())
-    return distinct_count_exact(rows, ["movieId"], "userId", out="raters")
+    rows = ratings.dropna(subset=["userId", "movieId", "rating"]).select("userId", "movieId", "timestamp", "rating").distinct()
+    latest = rows.groupBy("userId", "movieId").agg(
+        F.max(F.struct("timestamp", "rating")).alias("last"), F.count(F.lit(1)).alias("times_rated"))
+    return latest.select("userId", "movieId", "last.rating", "last.timestamp", "times_rated")
 
 
 def ratings_column_profile(ratings: DataFrame) -> DataFrame:

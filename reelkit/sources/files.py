@@ -16,9 +16,10 @@ def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False)
 
     A file holding one JSON array is read whole (one task per file) and
     exploded with positions; ``json_lines=True`` reads splittable JSON Lines,
-    one record per line.  ``rec_id`` ascends in source order within a file.
-    ``body`` is the record's JSON text; a malformed array yields no records
-    for its file, and a malformed line is kept as text for quarantine.
+    one record per line.  ``rec_id`` is unique and ascends in source order: by
+    file name, then by position.  ``body`` is the record's JSON text.  A file
+    that is not a complete array becomes one record holding all its text, and a
+    malformed line stays as it is, so that quarantine finds both.
     """
     if json_lines:
         lines = spark.read.text(path).select(
@@ -27,12 +28,14 @@ def scan_json_records(spark: SparkSession, path: str, json_lines: bool = False)
             F.col("value").alias("body"),
         )
         return lines.where(F.trim("body") != "")
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("src_file"),
-        F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>").alias("items"),
+    texts = spark.read.text(path, wholetext=True)
+    numbers = spark.createDataFrame([(f, i) for i, f in enumerate(sorted(texts.inputFiles()))], "src_file string, file_no bigint")
+    files = texts.select(F.input_file_name().alias("src_file"), "value").join(numbers, "src_file").select(
+        "*", F.from_json("value", "array<variant>").alias("items")
     )
-    return files.select("src_file", F.posexplode("items").alias("rec_id", "item")).select(
-        "src_file", F.col("rec_id").cast("bigint"), F.to_json("item").alias("body")
+    bodies = F.when(F.col("items").isNull(), F.array("value")).otherwise(F.transform("items", lambda item: F.to_json(item)))
+    return files.select("src_file", "file_no", F.posexplode(bodies).alias("pos", "body")).select(
+        "src_file", (F.shiftleft("file_no", 33) + F.col("pos")).alias("rec_id"), "body"
     )
 
 

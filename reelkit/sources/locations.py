@@ -32,6 +32,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps its tables.
+
+    With ``spark.reelkit.outputDir`` set it is the same folder in every run, so
+    loads resume, streams restart and existing tables are met; otherwise a new one.
+    """
+    if spark.conf.get(OUTPUT_CONF, None):
+        return f"{output_root(spark)}/{job}"
+    return run_folder(spark, job)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: keep the session's folder if it has one."""
     sc = spark.sparkContext

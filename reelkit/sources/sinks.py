@@ -7,6 +7,8 @@ any, so a failure while computing leaves the earlier tables intact.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Union
 
@@ -63,9 +65,50 @@ def read_table(spark, target: Target) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def _file_system(spark, path: str):
+    """The Hadoop file system of a path, and the path in its terms."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def replace_table(df: DataFrame, target: Target) -> None:
-    """Drop and rewrite a table."""
-    write_table(df, target, "overwrite")
+    """Replace a table; one that cannot be computed or written leaves the old one."""
+    replace_tables([(df, target)])
+
+
+def replace_tables(tables: Sequence[tuple[DataFrame, Target]]) -> None:
+    """Replace several tables together.
+
+    All folders are first written beside their targets and then renamed into
+    place, so a failed write changes nothing, and a failed rename is undone.
+    The earlier version stays beside the table as ``<target>.old-<run>``, for its
+    owner to remove.  JDBC tables are rewritten last.
+    """
+    run = uuid.uuid4().hex
+    folders = [(df, t.rstrip("/")) for df, t in tables if not isinstance(t, JdbcTable)]
+    for df, target in folders:
+        write_table(df, f"{target}.new-{run}", "errorifexists")
+    moved: list[tuple] = []
+
+    def move(spark, source: str, to: str) -> None:
+        system, place = _file_system(spark, source)
+        if not system.rename(place, _file_system(spark, to)[1]):
+            raise OSError(f"cannot rename {source} to {to}")
+        moved.append((spark, source, to))
+
+    try:
+        for df, target in folders:
+            if table_exists(df.sparkSession, target):
+                move(df.sparkSession, target, f"{target}.old-{run}")
+            move(df.sparkSession, f"{target}.new-{run}", target)
+    except Exception:
+        for spark, source, to in reversed(moved):
+            system, place = _file_system(spark, to)
+            system.rename(place, _file_system(spark, source)[1])
+        raise
+    for df, target in tables:
+        if isinstance(target, JdbcTable):
+            write_table(df, target, "overwrite")
 
 
 def create_table(df: DataFrame, target: Target) -> None:
@@ -92,14 +135,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def table_exists(spark, path: str) -> bool:
-    """True when a Parquet table can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    """True when there is a table's folder at ``path``; storage errors are raised."""
+    system, place = _file_system(spark, path)
+    return bool(system.exists(place))
 
 
 def append_load(df: DataFrame, target: str, load_id: str) -> int:

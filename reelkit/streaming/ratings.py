@@ -57,6 +57,10 @@ def running_counts(stream: DataFrame) -> DataFrame:
     return agg.select("movieId", *pivot_count_cells(RATING_VALUES, "rating"))
 
 
+#: Columns of the change table; declared, since a stream without rows writes no file to infer them from.
+CHANGES_SCHEMA = "movieId bigint, " + ", ".join(f"{c} bigint" for c in RATING_COLUMNS) + ", batch_id bigint"
+
+
 def _latest_snapshot(spark: SparkSession, changes: str) -> int | None:
     """Batch id of the newest compacted snapshot, from its small ledger."""
     ledger = changes + "_snapshots/ledger"
@@ -68,11 +72,11 @@ def _latest_snapshot(spark: SparkSession, changes: str) -> int | None:
 def _fold(spark: SparkSession, changes: str, upto: int | None = None) -> DataFrame:
     """Latest counts per film: the newest snapshot plus the changes after it."""
     snap_id = _latest_snapshot(spark, changes)
-    log = spark.read.parquet(changes)
+    log = spark.read.schema(CHANGES_SCHEMA).parquet(changes)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
     if snap_id is not None:
-        snap = spark.read.parquet(f"{changes}_snapshots/batch_id={snap_id}").withColumn("batch_id", F.lit(snap_id))
+        snap = spark.read.parquet(f"{changes}_snapshots/batch_id={snap_id}").withColumn("batch_id", F.lit(snap_id).cast("bigint"))
         log = snap.unionByName(log.where(F.col("batch_id") > snap_id))
     latest = log.groupBy("movieId").agg(F.max_by(F.struct(*RATING_COLUMNS), "batch_id").alias("c"))
     return latest.select("movieId", *[F.col("c")[c].alias(c) for c in RATING_COLUMNS])

@@ -104,10 +104,54 @@ def test_counts_upsert_equals_distribution_and_ignores_repeats(spark, odd, out_d
     result = L.rating_counts_upsert(ratings, path)
     expected = rows_of(R.rating_distribution(ratings))
     assert_same_rows(rows_of(result), expected)
-    table = L.CountsTable(spark, path)
-    per_batch = L.batch_counts(ratings)
-    assert table.merge("1999", per_batch.where("batch = '1999'")) is False
-    assert_same_rows(rows_of(table.current()), expected)
+    assert_same_rows(rows_of(L.rating_counts_upsert(ratings, path)), expected)
+
+
+def test_late_ratings_of_a_merged_year_are_added(spark, out_dir):
+    path = os.path.join(out_dir, "counts")
+    first = spark.createDataFrame([(1, 7, 4.0, 951_000_000)], RATINGS_SCHEMA)
+    late = spark.createDataFrame([(2, 7, 4.0, 952_000_000)], RATINGS_SCHEMA)
+    L.rating_counts_upsert(first, path)
+    for _ in range(2):
+        assert L.rating_counts_upsert(late, path).collect()[0]["rating_4_0"] == 2
+
+
+def test_replace_that_fails_keeps_the_table(spark, out_dir):
+    target = os.path.join(out_dir, "table")
+    sinks.replace_table(spark.range(3), target)
+    broken = spark.range(5).withColumn("id", F.when(F.col("id") > 3, F.raise_error(F.lit("bad input")).cast("long")).otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        sinks.replace_tables([(spark.range(9), target), (broken, os.path.join(out_dir, "other"))])
+    assert spark.read.parquet(target).count() == 3
+    sinks.replace_table(spark.range(4), target)
+    assert spark.read.parquet(target).count() == 4
+
+
+def test_loads_and_streams_of_no_rows(spark, out_dir):
+    empty = spark.createDataFrame([], RATINGS_SCHEMA)
+    assert L.bulk_ratings_load(empty, os.path.join(out_dir, "ratings"), "1")[0] == 0
+    L.bulk_ratings_load(spark.createDataFrame([(1, 1, 1.0, 1)], RATINGS_SCHEMA), os.path.join(out_dir, "ratings"), "01")
+    rows, loaded = L.bulk_ratings_load(empty, os.path.join(out_dir, "ratings"), "1")
+    assert rows == 0 and loaded.count() == 0
+    source = os.path.join(out_dir, "incoming")
+    empty.write.parquet(source)
+    S.stream_rating_counts(spark, source, os.path.join(out_dir, "changes"), os.path.join(out_dir, "ckpt"))
+    assert S.current_counts(spark, os.path.join(out_dir, "changes")).count() == 0
+
+
+def test_lasting_output_folder_resumes(spark, out_dir):
+    from reelkit.plans import jobs
+    from reelkit.sources.locations import OUTPUT_CONF
+    spark.conf.set(OUTPUT_CONF, out_dir)
+    try:
+        folder = data_dir("sf0.001")
+        first = rows_of(jobs.rating_counts_upsert(spark, folder))
+        assert_same_rows(rows_of(jobs.rating_counts_upsert(spark, folder)), first)
+        jobs.reconcile_sources_date_filtered(spark, folder)
+        with pytest.raises(Exception):
+            jobs.reconcile_sources_date_filtered(spark, folder)
+    finally:
+        spark.conf.unset(OUTPUT_CONF)
 
 
 def _split_files(spark, ratings, folder, parts):

@@ -71,3 +71,15 @@ def test_output_folders_follow_the_session(spark):
         else:
             spark.conf.set(OUTPUT_CONF, before)
     assert output_root(spark).endswith("/reelkit")
+
+
+def test_json_files_are_numbered_across_and_damaged_ones_are_kept(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {"a.json": '[{"x": 1}, {"x": 2}]', "b.json": '[{"x": 3}, {"x": 4}]', "c.json": '[{"x": 5}, {"x": '}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = scan_json_records(spark, folder).orderBy("rec_id").collect()
+    assert [json.loads(r["body"])["x"] for r in rows[:4]] == [1, 2, 3, 4]
+    assert len({r["rec_id"] for r in rows}) == 5
+    assert [r["body"] for r in I.quarantine_bad_records(scan_json_records(spark, folder)).collect()] == [texts["c.json"]]
