@@ -70,7 +70,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parts = parts.repartition(*document).dropDuplicates([*document, "kind", "i"])
     so_far = Window.partitionBy(*document, "kind").orderBy("i")
     placed = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far)).withColumn("start", F.col("end") - F.col("size"))
-    valid = placed.filter("valid OR kind IS NULL")
+    # A match that is too short takes its place but counts for nothing; its document stays.
+    valid = placed.withColumn("kind", F.when(F.col("valid"), F.col("kind")))
     nearby = Window.partitionBy(*document).orderBy("start").rangeBetween(-reach, reach)
     before = Window.partitionBy(*document).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     certain = F.col("kind") < len(CERTAIN)
