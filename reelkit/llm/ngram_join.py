@@ -34,6 +34,8 @@ from reelkit.llm.storage import documents, written
 SMALL_BUCKET = 64
 #: Texts on either side of a block.
 BLOCK = 1024
+#: 64-bit words of the bitmap that is sent to every task (at most 16 MB of data, whatever the input).
+BITMAP_WORDS = 1 << 20
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = 64) -> tuple[int, int]:
@@ -104,6 +106,20 @@ def _shingle_sets(n: int):
     return run
 
 
+def _rows_with(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids`` (distinct), moving few others.
+
+    A bitmap of hashed ids of fixed size drops most other rows where they are
+    read; the join after it is exact.  A full bitmap only drops fewer.  The exact
+    join is an inner one, since Spark would move a semi join ahead of the bitmap.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BITMAP_WORDS * 64))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    bitmap = ids.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    likely = texts.join(F.broadcast(bitmap), word == F.col("_word")).filter(F.getbit("_bits", bit) == 1)
+    return likely.select(*texts.columns).join(ids, "id")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("of_a"))
@@ -202,7 +218,7 @@ def ngram_jaccard_join(
         buckets.join(hubs, ["band", "value"]).filter("id <> hub")
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs"
     )
-    wanted = texts.join(buckets.select("id").distinct(), "id", "left_semi")
+    wanted = _rows_with(texts, buckets.select("id").distinct())
     sets = written(wanted.mapInArrow(_shingle_sets(n), "id long, grams array<long>").dropDuplicates(["id"]), "sets")
     links = written(_verified(tried, sets, threshold), "links")
     classes = connected_components(links)
