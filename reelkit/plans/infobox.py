@@ -437,9 +437,9 @@ def _dense_flags(kinds: DataFrame, n_keys: int) -> Column:
 
 
 def wiki_films(raw: DataFrame) -> DataFrame:
-    """The cleaned infobox table plus the raw Language value's shape.
+    """The cleaned infobox table plus alternate titles and the raw Language value's shape.
 
-    Adds ``language_is_list`` and ``language_value`` (the Language value as
+    Adds ``alt_titles`` (one map, never pruned), ``language_is_list`` and ``language_value`` (the Language value as
     in the body, never pruned), which the source comparisons read.  The
     projection is staged (values, then kinds, then texts, then parses) so
     each value is looked up, classified and flattened once; each stage is
@@ -450,7 +450,10 @@ def wiki_films(raw: DataFrame) -> DataFrame:
         [k for _, k in TEXT_COLUMNS] + [k for _, k in PARSED_COLUMNS] + [k for _, k in ARRAY_COLUMNS] + ["Language"]
     ))
     slot = {k: i for i, k in enumerate(keys)}
-    values = films.selectExpr("imdb_id", "rec_id", *[f"{merged_key_sql(k)} AS v{i}" for i, k in enumerate(keys)])
+    values = films.selectExpr(
+        "imdb_id", "rec_id", f"{R.fold_keys_sql('rec', ALT_TITLE_KEYS)} AS alt_titles",
+        *[f"{merged_key_sql(k)} AS v{i}" for i, k in enumerate(keys)],
+    )
     kinds = values.selectExpr("*", *[f"{json_type_sql(f'v{i}')} AS t{i}" for i in range(len(keys))])
     parsed_slots = [slot[k] for _, k in PARSED_COLUMNS]
     texts = kinds.select("*", _dense_flags(kinds, len(keys)).alias("dense")).selectExpr("*", *[
@@ -470,7 +473,7 @@ def wiki_films(raw: DataFrame) -> DataFrame:
     lang = slot["Language"]
     cols += [
         f"CASE WHEN t{lang} = 'array' THEN true WHEN t{lang} != 'null' THEN false END AS language_is_list",
-        f"{text_array_sql(f'v{lang}', f't{lang}')} AS language_value",
+        f"{text_array_sql(f'v{lang}', f't{lang}')} AS language_value", "alt_titles",
     ]
     return texts.selectExpr(*cols)
 

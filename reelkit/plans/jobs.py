@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkit.plans import catalog as C
+from reelkit.plans import films as FT
 from reelkit.plans import infobox as I
 from reelkit.plans import loads as L
 from reelkit.plans import movies as M
@@ -359,9 +360,21 @@ def choose_source_automatically(spark, folder):
     return M.choose_source_automatically(*_two(spark, folder))
 
 
+def complete_film_table(spark, folder):
+    return FT.complete_film_table(*_two(spark, folder))
+
+
+def recover_unlinked_films(spark, folder):
+    return FT.recover_unlinked_films(*_two(spark, folder))
+
+
+def credit_track_record(spark, folder):
+    return FT.credit_track_record(*_two(spark, folder), _ratings(spark, folder))
+
+
 def _describe_jobs() -> None:
     """Give each job the description of the plan it runs, where it has none."""
-    plans = (I, C, RT, M, L)
+    plans = (I, C, RT, M, L, FT)
     for name, job in list(globals().items()):
         if name.startswith("_") or not callable(job) or job.__doc__ or getattr(job, "__module__", "") != __name__:
             continue
