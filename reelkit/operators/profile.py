@@ -109,10 +109,11 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     The column is first reduced to one row per distinct value with its
     count (combined map-side, the only pass over the input); the bounds are
     a scalar subquery over that reduced table and the bins sum its counts.
+    Both need the count, so that they share one shuffle.
     """
     spark = df.sparkSession
     v = q(column).cast("double")
-    values = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    values = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n")).where("n > 0")
     bounds = values.selectExpr(
         "array(CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END, "
         "CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END)"

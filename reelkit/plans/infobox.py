@@ -298,8 +298,8 @@ def prune_sparse_columns(raw: DataFrame) -> DataFrame:
 
 def _field_rows(raw: DataFrame, key: str) -> DataFrame:
     """Chosen records whose merged ``key`` holds a non-null value, with ``text``."""
-    films = first_films(raw)
-    values = films.select("rec_id", "imdb_id", expr(merged_key_sql(key)).alias("v"))
+    films = film_records(raw).select("imdb_id", "rec_id", expr(merged_key_sql(key)).alias("v"))
+    values = keep_first(films, ["imdb_id"], order="rec_id").select("rec_id", "imdb_id", "v")
     kinds = values.select("*", expr(json_type_sql("v")).alias("t"))
     rows = kinds.where(F.col("t") != "null")
     return rows.select("rec_id", "imdb_id", expr(flatten_text_sql("v", "t")).alias("text"))
@@ -403,27 +403,72 @@ def release_date_pattern_coverage(raw: DataFrame) -> DataFrame:
 
 def parse_failure_counts(raw: DataFrame) -> DataFrame:
     """Per parsed field: values present, parsed, and failed to convert."""
-    films = first_films(raw)
-    keys = [k for _, k in PARSED_COLUMNS]
-    values = films.select(*[expr(merged_key_sql(k)).alias(f"v{i}") for i, k in enumerate(keys)])
-    kinds = values.select("*", *[expr(json_type_sql(f"v{i}")).alias(f"t{i}") for i in range(len(keys))])
-    texts = kinds.select(*[
-        expr(f"t{i} != 'null'").alias(f"p{i}") for i in range(len(keys))
-    ], *[expr(flatten_text_sql(f"v{i}", f"t{i}")).alias(f"x{i}") for i in range(len(keys))])
+    films = film_records(raw).select("imdb_id", "rec_id", *_parsed_values())
+    flags = _parse_flags(keep_first(films, ["imdb_id"], order="rec_id"), [])
+    return flags.agg(*_parse_counts()).select(_field_counts()).select(
+        "field", "present", "parsed", (F.col("present") - F.col("parsed")).alias("failed")
+    )
+
+
+def _parsed_values() -> list[Column]:
+    """The values of the four parsed fields, read from the record: v0 to v3."""
+    return [expr(merged_key_sql(k)).alias(f"v{i}") for i, (_, k) in enumerate(PARSED_COLUMNS)]
+
+
+def _parse_flags(values: DataFrame, keep: list[str]) -> DataFrame:
+    """Per row, which parsed fields hold a value (p0 to p3) and which convert (o0 to o3)."""
+    keys = range(len(PARSED_COLUMNS))
+    kinds = values.select("*", *[expr(json_type_sql(f"v{i}")).alias(f"t{i}") for i in keys])
+    texts = kinds.select(*keep, *[
+        expr(f"t{i} != 'null'").alias(f"p{i}") for i in keys
+    ], *[expr(flatten_text_sql(f"v{i}", f"t{i}")).alias(f"x{i}") for i in keys])
     ok = [
         f"{PS.parse_box_office_sql('x0')} IS NOT NULL",
         f"{PS.parse_budget_sql('x1')} IS NOT NULL",
         f"{PS.parse_release_date_sql('x2')} IS NOT NULL",
         PS.running_time_matched_sql("x3"),
     ]
-    flags = texts.select(*[F.col(f"p{i}") for i in range(4)], *[expr(f"p{i} AND ({ok[i]})").alias(f"o{i}") for i in range(4)])
-    agg = flags.agg(*[F.count_if(f"p{i}").alias(f"p{i}") for i in range(4)], *[F.count_if(f"o{i}").alias(f"o{i}") for i in range(4)])
-    rows = [
-        F.struct(F.lit(field).alias("field"), F.col(f"p{i}").alias("present"), F.col(f"o{i}").alias("parsed"),
-                 (F.col(f"p{i}") - F.col(f"o{i}")).alias("failed"))
+    return texts.select(*keep, *[F.col(f"p{i}") for i in keys], *[expr(f"p{i} AND ({ok[i]})").alias(f"o{i}") for i in keys])
+
+
+def _parse_counts() -> list[Column]:
+    return [F.count_if(f"{c}{i}").alias(f"{c}{i}") for c in "po" for i in range(len(PARSED_COLUMNS))]
+
+
+def _field_counts() -> Column:
+    """One row per parsed field from one row of counts: field, present, parsed."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(field).alias("field"), F.col(f"p{i}").alias("present"), F.col(f"o{i}").alias("parsed"))
         for i, (field, _) in enumerate(PARSED_COLUMNS)
-    ]
-    return agg.select(F.inline(F.array(*rows)))
+    ]))
+
+
+def _parse_coverage(raw: DataFrame, by: list[str]) -> DataFrame:
+    """Per group and parsed field, how many values of all film records convert."""
+    film = f"rec IS NOT NULL AND coalesce({FILM_CONDITION}, false)"
+    rows = R.parse_records(raw).select(*by, F.col("rec").isNull().alias("bad"), expr(film).alias("film"), *_parsed_values())
+    flags = _parse_flags(rows, [*by, "bad", "film"])
+    of_films = flags.select(*by, "bad", "film", *[
+        (F.col("film") & F.col(f"{c}{i}")).alias(f"{c}{i}") for c in "po" for i in range(len(PARSED_COLUMNS))
+    ])
+    counts = of_films.groupBy(*by).agg(F.count_if("bad").alias("invalid"), F.count_if("film").alias("records"), *_parse_counts())
+    return counts.select(*by, "invalid", "records", _field_counts()).withColumn(
+        "coverage", F.when(F.col("present") > 0, F.col("parsed") / F.col("present"))
+    )
+
+
+def delivery_format_check(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per delivered file and parsed field, the share of values that convert, against the first load.
+
+    Counts every film record, repeated ones included.  A fall in ``change`` shows
+    that a source has begun to write the field in another way.
+    """
+    first = _parse_coverage(raw, []).select("field", F.col("coverage").alias("first_coverage"))
+    files = _parse_coverage(deliveries, ["arrival", "src_file"])
+    return files.join(first, "field", "left").select(
+        "arrival", "src_file", "field", "invalid", "records", "present", "parsed", "coverage", "first_coverage",
+        (F.col("coverage") - F.col("first_coverage")).alias("change"),
+    )
 
 
 # ---------------------------------------------------------------- the cleaned table
@@ -444,16 +489,21 @@ def wiki_films(raw: DataFrame) -> DataFrame:
     projection is staged (values, then kinds, then texts, then parses) so
     each value is looked up, classified and flattened once; each stage is
     one SQL projection.
+
+    Only the needed values are shuffled to find the first record of each film.
+    The id is read from the chosen record instead of the grouping key: a join's
+    filter on it then stays above the shuffle, which the count of dense columns
+    can therefore share.
     """
-    films = first_films(raw)
     keys = list(dict.fromkeys(
         [k for _, k in TEXT_COLUMNS] + [k for _, k in PARSED_COLUMNS] + [k for _, k in ARRAY_COLUMNS] + ["Language"]
     ))
     slot = {k: i for i, k in enumerate(keys)}
-    values = films.selectExpr(
-        "imdb_id", "rec_id", f"{R.fold_keys_sql('rec', ALT_TITLE_KEYS)} AS alt_titles",
+    films = film_records(raw).selectExpr(
+        "imdb_id AS film", "imdb_id", "rec_id", f"{R.fold_keys_sql('rec', ALT_TITLE_KEYS)} AS alt_titles",
         *[f"{merged_key_sql(k)} AS v{i}" for i, k in enumerate(keys)],
     )
+    values = keep_first(films, ["film"], order="rec_id").drop("film")
     kinds = values.selectExpr("*", *[f"{json_type_sql(f'v{i}')} AS t{i}" for i in range(len(keys))])
     parsed_slots = [slot[k] for _, k in PARSED_COLUMNS]
     texts = kinds.select("*", _dense_flags(kinds, len(keys)).alias("dense")).selectExpr("*", *[

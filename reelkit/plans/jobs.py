@@ -143,6 +143,11 @@ def running_time_unmatched(spark, folder):
     return I.running_time_unmatched(_infobox(spark, folder))
 
 
+def delivery_format_check(spark, folder):
+    deliveries = spark.read.parquet(table_path(folder, "infobox_deliveries"))
+    return I.delivery_format_check(_infobox(spark, folder), deliveries)
+
+
 def parse_failure_counts(spark, folder):
     return I.parse_failure_counts(_infobox(spark, folder))
 
@@ -360,6 +365,12 @@ def choose_source_automatically(spark, folder):
     return M.choose_source_automatically(*_two(spark, folder))
 
 
+def reconcile_sources_by_quality(spark, folder):
+    """The movies table settled by measured quality, which is kept in a table beside it."""
+    report = job_folder(spark, "reconcile_sources_by_quality") + "/source_quality"
+    return M.reconcile_sources_by_quality(*_two(spark, folder), report)
+
+
 def complete_film_table(spark, folder):
     return FT.complete_film_table(*_two(spark, folder))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.functions import patterns as P
+from reelkit.functions.parsing import is_blank_sql
 from reelkit.operators.audits import blank_values, column_mismatches
 from reelkit.operators.columns import drop_conflicting_rows, fill_nulls
 from reelkit.operators.joins import join_with_suffixes, left_join_counts
@@ -15,7 +16,7 @@ from reelkit.operators.sampling import head_rows, sample_n
 from reelkit.plans.catalog import catalog_ids, clean_catalog
 from reelkit.plans.infobox import deduped_films, wiki_films
 from reelkit.plans.ratings import RATING_COLUMNS, rating_distribution
-from reelkit.sources.sinks import materialize, replace_tables
+from reelkit.sources.sinks import Target, materialize, read_table, replace_table, replace_tables
 
 SUFFIXES = ("_wiki", "_kaggle")
 
@@ -46,11 +47,12 @@ def joined_sources(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_with_suffixes(wiki, cat, "imdb_id", SUFFIXES)
 
 
-def settle_fields(joined: DataFrame, extra: list[str] = ()) -> DataFrame:
+def settle_fields(joined: DataFrame, extra: list[str] = (), settled: dict[str, str] | None = None) -> DataFrame:
     """Settle the competing fields and project the 31 movie columns.
 
     Catalogue values win; runtime, budget and revenue fall back to the wiki
-    value where the catalogue holds 0 (a NULL stays NULL).
+    value where the catalogue holds 0 (a NULL stays NULL).  ``settled`` gives
+    other expressions for some columns.
     """
     def prefer_catalog(kaggle: str, wiki: str) -> str:
         return f"CAST(CASE WHEN {kaggle} = 0 THEN {wiki} ELSE {kaggle} END AS DOUBLE)"
@@ -63,7 +65,7 @@ def settle_fields(joined: DataFrame, extra: list[str] = ()) -> DataFrame:
         "revenue": prefer_catalog("revenue", "box_office"),
         "release_date": "release_date_kaggle",
         "production_companies": "production_companies_kaggle",
-    }
+    } | (settled or {})
     return joined.selectExpr(*[f"{exprs[c]} AS {c}" if c in exprs else c for c in MOVIE_COLUMNS], *extra)
 
 
@@ -283,3 +285,54 @@ def choose_source_automatically(raw_infobox: DataFrame, catalog: DataFrame) -> D
             F.when(w > k, "wiki").otherwise("kaggle").alias("chosen"),
         ))
     return agg.select(F.inline(F.array(*rows)))
+
+
+# Fields settled by quality: their wiki and catalogue columns, when a value is
+# filled, and the measure on which outliers are judged (titles have none).
+QUALITY_FIELDS = {
+    "title": ("title_wiki", "title_kaggle", lambda c: f"({c} IS NOT NULL AND NOT ({is_blank_sql(c)}))", lambda c: "0D"),
+    "release_date": ("release_date_wiki", "release_date_kaggle", lambda c: f"{c} IS NOT NULL", lambda c: f"unix_date({c})"),
+    "runtime": ("running_time", "runtime", lambda c: f"{c} > 0", lambda c: c),
+    "budget": ("budget_wiki", "budget_kaggle", lambda c: f"{c} > 0", lambda c: f"ln({c})"),
+    "revenue": ("box_office", "revenue", lambda c: f"{c} > 0", lambda c: f"ln({c})"),
+}
+
+
+def source_quality(joined: DataFrame) -> DataFrame:
+    """Per competing field, the sound values of each source and the source that leads.
+
+    A value is sound when it is filled and at most three interquartile ranges
+    outside the quartiles of its source.  A tie goes to the catalogue.  The exact
+    quartiles keep one counter per distinct day, minute or amount.
+    """
+    sides = [(c, filled(c), measure(c)) for wiki, catalog, filled, measure in QUALITY_FIELDS.values() for c in (wiki, catalog)]
+    quartiles = ", ".join(f"percentile(CASE WHEN {filled} THEN {measure} END, array(0.25, 0.75))" for _, filled, measure in sides)
+    framed = joined.select("*", joined.selectExpr(f"array({quartiles})").scalar().alias("q"))
+    counts = framed.selectExpr(*[
+        f"count_if({filled} AND {measure} BETWEEN q[{i}][0] - 3 * (q[{i}][1] - q[{i}][0]) AND q[{i}][1] + 3 * (q[{i}][1] - q[{i}][0])) AS n{i}"
+        for i, (_, filled, measure) in enumerate(sides)
+    ])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(field).alias("field"), F.col(f"n{2 * i}").alias("wiki_sound"), F.col(f"n{2 * i + 1}").alias("kaggle_sound"),
+                 F.when(F.col(f"n{2 * i}") > F.col(f"n{2 * i + 1}"), "wiki").otherwise("kaggle").alias("leading"))
+        for i, field in enumerate(QUALITY_FIELDS)
+    ])))
+
+
+def reconcile_sources_by_quality(raw_infobox: DataFrame, catalog: DataFrame, report: Target) -> DataFrame:
+    """The movies table with each competing field led by the source of more sound values.
+
+    A row takes the leading source's value where it is filled, else the other's.
+    The measured quality is written to the table ``report``, replacing it.
+    """
+    joined = materialize(joined_sources(raw_infobox, catalog))
+    replace_table(source_quality(joined), report)
+    leads = read_table(joined.sparkSession, report).selectExpr(
+        "map_from_entries(collect_list(struct(field, leading = 'wiki')))"
+    ).scalar()
+    settled = {}
+    for field, (wiki, kaggle, filled, _) in QUALITY_FIELDS.items():
+        kind = {"title": "STRING", "release_date": "DATE"}.get(field, "DOUBLE")
+        of_wiki, of_kaggle = (f"CASE WHEN {filled(c)} THEN CAST({c} AS {kind}) END" for c in (wiki, kaggle))
+        settled[field] = f"CASE WHEN leads['{field}'] THEN coalesce({of_wiki}, {of_kaggle}) ELSE coalesce({of_kaggle}, {of_wiki}) END"
+    return settle_fields(joined.select("*", leads.alias("leads")), settled=settled)
