@@ -14,7 +14,9 @@ so links are not listed one by one:
   shares most buckets with others;
 * texts that a hub already ties together need no further comparison; every
   pair of a bucket that still lies in different classes is compared in a
-  second pass, so no link between classes is lost to the choice of hubs.
+  second pass, so no link between classes is lost to the choice of hubs;
+* all texts of a finished class are compared with each other in blocks, which
+  give only the number of similar documents of each text.
 """
 
 from __future__ import annotations
@@ -134,28 +136,35 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _linked_in_block(threshold: float, width: int = 4096):
+def _similar(grams: pa.ChunkedArray, probes: np.ndarray, others: np.ndarray, threshold: float, width: int = 4096) -> np.ndarray:
+    """Whether each of the ``probes`` is similar to each of the ``others``, both given as rows of ``grams``."""
+    grams = grams.combine_chunks()
+    sizes = grams.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    flat, owner = grams.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    number = np.cumsum(np.append(False, flat[1:] != flat[:-1]))
+    common = np.bincount(number)[number] > 1
+    number, owner = number[common], owner[common]
+    number = np.cumsum(np.append(False, number[1:] != number[:-1])) if len(number) else number
+    total = int(number[-1]) + 1 if len(number) else 0
+    width = min(width, total)
+    shared = np.zeros((len(probes), len(others)), np.float32)
+    for start in range(0, total, max(width, 1)):
+        low, high = np.searchsorted(number, (start, start + width))
+        has = np.zeros((len(sizes), width), np.float32)
+        has[owner[low:high], number[low:high] - start] = 1
+        shared += has[probes] @ has[others].T
+    return shared >= threshold * (sizes[probes][:, None] + sizes[others][None, :] - shared.astype(np.float64))
+
+
+def _linked_in_block(threshold: float):
     """Links between the probes and the other texts of a block: for each probe and class the smallest id."""
 
     def run(table: pa.Table) -> pa.Table:
         ids, classes, probe = (table.column(c).to_numpy() for c in ("id", "class", "probe"))
-        grams = table.column("grams").combine_chunks()
-        sizes = grams.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        flat, owner = grams.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(ids)), sizes)
-        order = np.argsort(flat, kind="stable")
-        flat, owner = flat[order], owner[order]
-        number = np.cumsum(np.append(False, flat[1:] != flat[:-1]))
-        common = np.bincount(number)[number] > 1
-        number, owner = number[common], owner[common]
-        number = np.cumsum(np.append(False, number[1:] != number[:-1])) if len(number) else number
         probes, others = np.flatnonzero(probe), np.flatnonzero(~probe)
-        shared = np.zeros((len(probes), len(others)), np.float32)
-        for start in range(0, int(number[-1]) + 1 if len(number) else 0, width):
-            low, high = np.searchsorted(number, (start, start + width))
-            has = np.zeros((len(ids), width), np.float32)
-            has[owner[low:high], number[low:high] - start] = 1
-            shared += has[probes] @ has[others].T
-        similar = shared >= threshold * (sizes[probes][:, None] + sizes[others][None, :] - shared.astype(np.float64))
+        similar = _similar(table.column("grams"), probes, others, threshold)
         similar &= classes[probes][:, None] != classes[others][None, :]
         links = {}
         for p, o in zip(*np.nonzero(similar)):
@@ -184,6 +193,43 @@ def _verified_in_blocks(mixed: DataFrame, sets: DataFrame, threshold: float) ->
     return across.union(down).join(sets, "id").groupBy(*bucket, "row", "column").applyInArrow(_linked_in_block(threshold), "a long, b long").distinct()
 
 
+def _counted_in_block(threshold: float):
+    """For each text of a block, the documents of similar texts: between its two parts, or within its only one."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, copies, part, row, column = (table.column(c).to_numpy() for c in ("id", "copies", "part", "row", "column"))
+        above, left = np.flatnonzero(part == column), np.flatnonzero(part == row)
+        similar = _similar(table.column("grams"), left, above, threshold)
+        near = np.zeros(len(ids), np.int64)
+        if row[0] == column[0]:
+            np.fill_diagonal(similar, False)
+        else:
+            near[above] = copies[left] @ similar
+        near[left] = similar @ copies[above]
+        return pa.table({"text_id": ids, "near": near})
+
+    return run
+
+
+def _similar_documents(classes: DataFrame, copies: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``(text_id, near)``: how many documents have another text that is similar to this one.
+
+    The two texts of a class of two are known to be similar.  A larger class is
+    dealt into parts of about ``BLOCK`` texts, and every two parts meet in one block.
+    """
+    texts = written(classes.withColumnRenamed("node", "id").join(copies, "id"), "classes")
+    totals = texts.groupBy("component").agg(F.count("*").alias("texts"), F.sum("copies").alias("documents"))
+    sized = texts.join(totals, "component")
+    parts = F.ceil(F.col("texts") / BLOCK).cast("long")
+    dealt = sized.filter("texts > 2").select("id", "component", "copies", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).alias("part"))
+    blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "id", "component", "copies", "part", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column")
+    )
+    counted = blocks.join(sets, "id").groupBy("component", "row", "column").applyInArrow(_counted_in_block(threshold), "text_id long, near long")
+    pairs = sized.filter("texts = 2").select(F.col("id").alias("text_id"), (F.col("documents") - F.col("copies")).alias("near"))
+    return counted.union(pairs).groupBy("text_id").agg(F.sum("near").alias("near"))
+
+
 def ngram_jaccard_join(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     n: int = 5, threshold: float = 0.8, recall: float = 0.999,
@@ -191,9 +237,8 @@ def ngram_jaccard_join(
     """One row per distinct id: ``(id_col, class_id, n_links)``.
 
     ``class_id`` is the smallest id that the document is linked to, directly or
-    through others; ``n_links`` counts the links verified to tie its text to others
-    of the class plus those to its exact copies, so it is 0 exactly for documents
-    without any.  Links within a class that nothing depends on are not all counted.
+    through others; ``n_links`` counts all documents of the class that are similar
+    to it, its exact copies among them, so it is 0 exactly for documents without any.
     Words are compared as written.  Texts of fewer than ``n`` words are one
     shingle; texts that are null or have no words link to nothing.  Rows with a
     null id are left out, and rows repeating an id count as one document,
@@ -243,7 +288,8 @@ def ngram_jaccard_join(
     if not further.isEmpty():
         links = written(links.union(further), "links")
         classes = connected_components(links)
-    near = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("near"))
+    own = members.filter("bands IS NOT NULL").groupBy("id").agg(F.max("copies").alias("copies"))
+    near = _similar_documents(classes, own, sets, threshold)
     found = (
         members.join(near, "text_id", "left").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
         .select("id", F.coalesce("component", "text_id").alias("class_id"), (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
