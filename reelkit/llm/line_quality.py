@@ -5,9 +5,9 @@ about any of them.  Lines are hashed after lower-casing and joining white space,
 their documents are counted per host, lines above the limit are taken out, and
 documents that keep too little are rejected.
 
-Copies of one document must not condemn each other, so documents that agree in
-the smallest hash among their other lines count once.  A hot line is counted per
-distinct neighbour before it is counted itself, which spreads it over all tasks.
+Copies of one document must not condemn each other, so documents of a host with
+equal texts count once, for the line as for the host.  A hot line is counted per
+distinct text before it is counted itself, which spreads it over all tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 NOT_SPACE = "[^\\x20\\x09-\\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 
-#: A line is taken out if more than this share of its host's documents have it ...
+#: A line is taken out if more than this share of its host's distinct documents have it ...
 MAX_SHARE = 0.1
 #: ... and at least this many of them.
 MIN_DOCUMENTS = 10
@@ -41,7 +41,7 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
     text = f"coalesce({ident(text_col)}, '')"
     split = docs.selectExpr(
         f"{ident(id_col)} AS id", f"{ident(host_col)} AS host",
-        f"xxhash64({ident(id_col)}, {ident(host_col)}, {ident(text_col)}) AS row_key",
+        f"xxhash64({ident(id_col)}, {ident(host_col)}, {ident(text_col)}) AS row_key", f"xxhash64({text}) AS text_key",
         f"array_remove(split({text}, {lit(SPACE)}), '') AS words",
         f"filter(split({text}, '\\n'), line -> line RLIKE {lit(NOT_SPACE)}) AS lines",
         f"regexp_count({text}, {lit(SYMBOLS)}) AS n_symbols",
@@ -58,7 +58,7 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
              OR (k < size(windows) - 1 AND windows[k + 1].h = w.h)), w -> w.i)) AS repeated""",
     )
     return twice.selectExpr(
-        "id", "host", "row_key", "cast(size(words) AS long) AS n_words", "cast(length(array_join(words, '')) AS long) AS word_chars",
+        "id", "host", "row_key", "text_key", "cast(size(words) AS long) AS n_words", "cast(length(array_join(words, '')) AS long) AS word_chars",
         "cast(n_symbols AS long) AS n_symbols", "cast(size(lines) - size(array_distinct(lines)) AS long) AS n_dup_lines",
         """coalesce(aggregate(repeated, struct(0L AS n, -3 AS last),
              (a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last), a -> a.n), 0L) AS n_repeat_words""",
@@ -68,13 +68,10 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
 
 def _frequent_lines(measured: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """``(host, line)`` of the lines above the limits."""
-    hashes = measured.selectExpr("host", "array_distinct(transform(keyed, l -> l.line)) AS hashes")
-    least = hashes.selectExpr("*", "array_min(hashes) AS first").selectExpr("*", "array_min(array_remove(hashes, first)) AS second")
-    lines = least.selectExpr("host", "explode(hashes) AS line", "first", "second").selectExpr(
-        "host", "line", "CASE WHEN line = first THEN second ELSE first END AS neighbour"
-    )
-    counted = lines.groupBy("host", "line", "neighbour").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    hosts = measured.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("documents"))
+    lines = measured.selectExpr("host", "text_key", "explode(array_distinct(transform(keyed, l -> l.line))) AS line")
+    counted = lines.groupBy("host", "line", "text_key").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    texts = measured.groupBy("host", "text_key").agg(F.lit(1).alias("one"))
+    hosts = texts.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("documents"))
     return (
         counted.filter(F.col("n") >= min_documents).join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
         .filter(F.col("n") > max_share * F.col("documents")).select("host", "line")
