@@ -7,12 +7,16 @@ dot product with it, largest groups first.
 Placing groups one by one is sequential, so it must not see all of them.  Groups
 are gathered by hash into a fixed number of bundles, which are placed instead;
 their number does not grow with the data.  A group too large for a bundle (there
-can only be a bounded number of these) is dealt out over several bundles by
-document id, so a text that makes up a third of all rows still spreads evenly.
+can only be a bounded number of these) is placed as a whole.  Its rows are still
+numbered in several bundles, dealt out by document id, so that no task gets them
+all.  Only the bundles of a group too large for a shard are placed one by one, so
+a text that makes up a third of all rows still spreads evenly.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +48,8 @@ def pack_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     """One row per document row: ``(id, size, text_crc32, law, shard, slot, grown_shard)``.
 
     ``size`` is the bytes of the text plus 16 for its framing.  ``law`` is ``bytes``:
-    the sizes of all shards are nearly equal.  ``slot`` counts the rows of a shard
+    the sizes of all shards are nearly equal.  Equal texts share a shard unless they
+    exceed its capacity.  ``slot`` counts the rows of a shard
     from 0 without gaps.  ``grown_shard`` is always null, since this law places
     documents anew when the number of shards changes.  Null texts count as empty;
     repeated rows are placed separately.
@@ -60,14 +65,23 @@ def pack_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     total = rows.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
     measures = [F.sum("size"), F.sum("tokens"), F.count("*")]
     share = F.greatest(*[m / F.lit(float(max(t or 0, 1))) for m, t in zip(measures, total)])
-    # Each measure has at most `bundles` groups above a bundle's share, so this table is bounded.
-    large = rows.groupBy("group").agg(F.ceil(share * bundles).cast("int").alias("parts")).filter("parts > 1")
-    bundle = F.when(F.col("parts").isNull(), F.pmod("group", F.lit(bundles))).otherwise(
-        F.pmod(F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("parts"))), F.lit(bundles))
-    )
-    bundled = written(rows.join(F.broadcast(large), "group", "left").withColumn("bundle", bundle.cast("int")).drop("group", "parts"), "bundles")
-    sums = np.array(sorted(map(tuple, bundled.groupBy("bundle").agg(F.sum("size"), F.sum("tokens"), F.count("*")).collect())), np.int64).reshape(-1, 4)
-    chosen = place(sums[:, 1:].astype(float), shards)
+    # Each measure has at most `bundles` groups above a bundle's share, so this list is bounded.
+    large = rows.groupBy("group").agg(share.alias("share")).filter(F.col("share") * bundles > 1).collect()
+    placed, first, whole = [], bundles, {}
+    for group, part in sorted(map(tuple, large)):
+        parts = math.ceil(part * bundles)
+        placed.append((group, first, parts))
+        if part * shards <= 1:
+            whole |= dict.fromkeys(range(first, first + parts), first)
+        first += parts
+    groups = docs.sparkSession.createDataFrame(placed, "group long, first int, parts int")
+    bundle = F.when(F.col("parts").isNull(), F.pmod("group", F.lit(bundles))).otherwise(F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")))
+    bundled = written(rows.join(F.broadcast(groups), "group", "left").withColumn("bundle", bundle.cast("int")).drop("group", "first", "parts"), "bundles")
+    sums = np.array(sorted(map(tuple, bundled.groupBy("bundle").agg(*measures).collect())), np.int64).reshape(-1, 4)
+    _, unit = np.unique(np.array([whole.get(b, b) for b in sums[:, 0].tolist()], np.int64), return_inverse=True)
+    vectors = np.zeros((unit.max(initial=-1) + 1, 3))
+    np.add.at(vectors, unit, sums[:, 1:])
+    chosen = place(vectors, shards)[unit]
     begins, filled = [], [0] * shards
     for shard, count in zip(chosen, sums[:, 3]):
         begins.append(filled[shard])
