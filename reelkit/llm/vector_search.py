@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelkit.llm.storage import written
 
@@ -27,8 +28,8 @@ from reelkit.llm.storage import written
 SAMPLE = 40_000
 #: Branches of a node.
 FAN_OUT = 8
-#: Vectors of the sample in a leaf, at most.
-LEAF = 64
+#: Vectors in a leaf, about, and the least number of sample vectors that its centre rests on.
+LEAF, LEAF_SAMPLE = 2_000, 32
 #: Queries that are compared with every vector to calibrate the visits.
 CALIBRATION = 200
 #: Vectors and queries on the two sides of a block.
@@ -36,15 +37,18 @@ BLOCK, QUERY_BLOCK = 20_000, 4_000
 
 
 class Tree:
-    """A k-means tree: centres, and for each node its children (leaves have none)."""
+    """A k-means tree: centres, and for each node its children (leaves have none).
 
-    def __init__(self, sample: np.ndarray):
+    Nodes of more than ``largest`` sample vectors are divided.
+    """
+
+    def __init__(self, sample: np.ndarray, largest: int):
         random = np.random.default_rng(5)
         self.centres, self.children, self.leaf = [sample.mean(0)], [[]], []
         open_ = [(0, sample)]
         while open_:
             node, own = open_.pop()
-            if len(own) > LEAF:
+            if len(own) > max(largest, FAN_OUT):
                 centres = own[random.choice(len(own), FAN_OUT, replace=False)]
                 for _ in range(8):
                     nearest = _nearest(own, centres)
@@ -194,7 +198,9 @@ def nearest_vectors(
     tree is fitted on at most ``SAMPLE`` vectors, chosen by a hash of their ids; all
     vectors are indexed.
     """
-    vector = F.col(vector_col).cast("array<double>")
+    single = vectors.schema[vector_col].dataType == T.ArrayType(T.FloatType())
+    array = "array<float>" if single else "array<double>"
+    vector = F.col(vector_col).cast(array)
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked")).filter(F.col("id").isNotNull() & sound)
     usual = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").first()
@@ -212,9 +218,9 @@ def nearest_vectors(
 
     total = distinct.count()
     part = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(min(1, 0.95 * SAMPLE / total) * (1 << 30))
-    sample = np.array([r[0] for r in distinct.filter(part).select("vector").limit(SAMPLE).collect()] or [distinct.first()["vector"]])
-    tree = Tree(sample)
-    schema = "key long, vector array<double>, asked boolean, bin long"
+    sample = np.array([r[0] for r in distinct.filter(part).select("vector").limit(SAMPLE).collect()] or [distinct.first()["vector"]], np.float64)
+    tree = Tree(sample, max(LEAF_SAMPLE, LEAF * len(sample) // total))
+    schema = f"key long, vector {array}, asked boolean, bin long"
     index = written(distinct.select("key", "vector", "asked").mapInArrow(_binned(tree), schema), "bins")
     sizes = {r["bin"]: r["n"] for r in index.groupBy("bin").agg(F.count("*").alias("n")).collect()}
 
@@ -227,7 +233,7 @@ def nearest_vectors(
     truth = _top(compared, "query", "key", k + 1).select("query", "bin").collect()
     visits = _visits_needed(tree, trial, truth, recall)
 
-    routed = written(queries.mapInArrow(_routed(tree, visits, sizes, k + 1), "key long, vector array<double>, bin long"), "visits")
+    routed = written(queries.mapInArrow(_routed(tree, visits, sizes, k + 1), f"key long, vector {array}, bin long"), "visits")
     busy = routed.groupBy("bin").agg(F.count("*").alias("n"))
     bins = F.broadcast(  # a row for each leaf of the tree
         busy.select("bin", F.ceil(F.col("n") / QUERY_BLOCK).alias("rows")).join(

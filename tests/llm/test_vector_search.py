@@ -53,6 +53,7 @@ def test_recall_of_held_out_queries(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "BLOCK", block)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", block)
     monkeypatch.setattr(vector_search, "CALIBRATION", 50)
+    monkeypatch.setattr(vector_search, "LEAF", 60)
     r = np.random.default_rng(2)
     centres = r.normal(size=(30, 16))
     data = (centres[r.integers(0, 30, 3000)] + 0.5 * r.normal(size=(3000, 16))).astype(np.float32)
