@@ -6,8 +6,9 @@ best, until enough leaves are visited.  How many are enough is measured: queries
 sample are compared with every vector, and visits widen until they find the wanted
 share of the true neighbours.
 
-Bins are compared in blocks of bounded size, so neither a large bin nor a common query
-meets in one task.  Exact copies of a vector are searched once, as one vector that keeps
+Neighbouring bins form blocks of bounded size, and a block answers each query once for
+all its bins; larger bins and queries by the thousand are divided further, so neither meet
+in one task.  Exact copies of a vector are searched once, as one vector that keeps
 the ids it may contribute, so a vector that holds a third of all rows costs no more than any other.
 """
 
@@ -32,8 +33,9 @@ FAN_OUT = 8
 LEAF, LEAF_SAMPLE = 2_000, 32
 #: Queries that are compared with every vector to calibrate the visits.
 CALIBRATION = 200
-#: Vectors and queries on the two sides of a block.
+#: Vectors and queries on the two sides of a block, about.
 BLOCK, QUERY_BLOCK = 20_000, 4_000
+_ROUTED = "key long, vector {array}, block long, bins array<long>"
 
 
 class Tree:
@@ -85,6 +87,19 @@ class Tree:
                 heapq.heappush(queue, (-fits[child], child))
 
 
+def _blocks(tree: Tree, sizes: dict[int, int]) -> dict[int, int]:
+    """The block of each bin that holds vectors: neighbours in the tree share one until it is full."""
+    blocks, held, open_ = {}, 0, [0]
+    while open_:
+        node = open_.pop()
+        open_ += tree.children[node]
+        if node in sizes:
+            if not blocks or held + sizes[node] > BLOCK:
+                block, held = node, 0
+            blocks[node], held = block, held + sizes[node]
+    return blocks
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmax(vectors @ centres.T - (centres**2).sum(1) / 2, axis=1)
 
@@ -139,39 +154,53 @@ def _calibrated(keys: np.ndarray, queries: np.ndarray, k: int):
     return run
 
 
-def _routed(tree: Tree, visits: int, sizes: dict[int, int], k: int):
-    """The leaves each query visits: the first ``visits``, and more until they hold ``k`` vectors."""
+def _routed(tree: Tree, visits: int, sizes: dict[int, int], blocks: dict[int, int], k: int):
+    """For each query and block the bins it visits: the first ``visits``, and more until they hold ``k`` vectors."""
 
     def run(batches):
         for batch in batches:
-            owner, bins = [], []
+            owner, routes = [], []
             fits = _matrix(batch.column("vector")) @ tree.centres.T if batch.num_rows else []
             for at, own in enumerate(fits):
-                seen = 0
+                seen, bins = 0, {}
                 for number, leaf in enumerate(tree.visits(own)):
                     if number >= visits and seen >= k:
                         break
                     if leaf in sizes:
                         seen += sizes[leaf]
-                        owner.append(at)
-                        bins.append(leaf)
+                        bins.setdefault(blocks[leaf], []).append(leaf)
+                owner += [at] * len(bins)
+                routes += bins.items()
             rows = pa.array(owner, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(rows), batch.column("vector").take(rows), pa.array(bins, pa.int64())], ["key", "vector", "bin"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(rows), batch.column("vector").take(rows), pa.array([b for b, _ in routes], pa.int64()), pa.array([x for _, x in routes], pa.list_(pa.int64()))],
+                ["key", "vector", "block", "bins"],
+            )
 
     return run
 
 
 def _compared(k: int):
+    """The ``k`` best vectors of a block for each query, among the bins that the query visits."""
+
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        asked, own = queries.column("key").to_numpy(), vectors.column("key").to_numpy()
-        parts = []
+        asked, own, bins = queries.column("key").to_numpy(), vectors.column("key").to_numpy(), vectors.column("bin").to_numpy()
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asked) and len(own):
             left, right = (_matrix(t.column("vector").combine_chunks()) for t in (queries, vectors))
-            for a in range(0, len(asked), 256):
-                query, vector, score = _best(left[a : a + 256], right, own, k)
-                parts.append((asked[a + query], own[vector], score))
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [[], [], []]
-        return pa.table({"query": pa.array(columns[0], pa.int64()), "key": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
+            visited = queries.column("bins").combine_chunks()
+            visitor, visited = np.repeat(np.arange(len(asked)), visited.value_lengths().to_numpy()), visited.flatten().to_numpy()
+            for one in np.unique(bins):
+                inside, visitors = np.flatnonzero(bins == one), visitor[visited == one]
+                for a in range(0, len(visitors), 256):
+                    some = visitors[a : a + 256]
+                    query, vector, score = _best(left[some], right[inside], own[inside], k)
+                    parts.append((some[query], own[inside][vector], score))
+        query, key, score = (np.concatenate(c) for c in zip(*parts))
+        order = np.lexsort((key, -score, query))
+        query, key, score = query[order], key[order], score[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pa.table({"query": asked[query[kept]], "key": key[kept], "score": score[kept]})
 
     return run
 
@@ -233,16 +262,21 @@ def nearest_vectors(
     truth = _top(compared, "query", "key", k + 1).select("query", "bin").collect()
     visits = _visits_needed(tree, trial, truth, recall)
 
-    routed = written(queries.mapInArrow(_routed(tree, visits, sizes, k + 1), f"key long, vector {array}, bin long"), "visits")
-    busy = routed.groupBy("bin").agg(F.count("*").alias("n"))
-    bins = F.broadcast(  # a row for each leaf of the tree
-        busy.select("bin", F.ceil(F.col("n") / QUERY_BLOCK).alias("rows")).join(
-            spark.createDataFrame([(b, -(-n // BLOCK)) for b, n in sizes.items()], "bin long, columns long"), "bin"))
+    blocks = _blocks(tree, sizes)
+    routed = written(queries.mapInArrow(_routed(tree, visits, sizes, blocks, k + 1), _ROUTED.format(array=array)), "visits")
+    parts: dict[int, int] = {}
+    for leaf, block in blocks.items():
+        parts[block] = parts.get(block, 0) + sizes[leaf]
+    known = spark.createDataFrame([(leaf, block, -(-parts[block] // BLOCK)) for leaf, block in blocks.items()], "bin long, block long, columns long")
+    busy = routed.groupBy("block").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("rows"))
+    bins = known.join(busy, "block")  # a row for each leaf of the tree
     place = F.xxhash64("key")
-    left = routed.join(bins, "bin").select("bin", "key", "vector", F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
-    right = index.join(bins, "bin").select("bin", "key", "vector", F.pmod(place, "columns").alias("column"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"))
-    block = ["bin", "row", "column"]
-    near = left.groupBy(*block).cogroup(right.groupBy(*block)).applyInArrow(_compared(k + 1), "query long, key long, score double")
+    left = routed.join(F.broadcast(bins.select("block", "columns", "rows").distinct()), "block").select(
+        "block", "key", "vector", "bins", F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    right = index.join(F.broadcast(bins), "bin").select(
+        "block", "key", "vector", "bin", F.pmod(place, "columns").alias("column"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"))
+    part = ["block", "row", "column"]
+    near = left.groupBy(*part).cogroup(right.groupBy(*part)).applyInArrow(_compared(k + 1), "query long, key long, score double")
     found = _top(near, "query", "key", k + 1).drop("place").join(ids, "key").select("query", "id", "score")
     best = written(_top(found, "query", "id", k + 1).drop("place"), "neighbours")
 
