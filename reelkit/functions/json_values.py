@@ -10,10 +10,6 @@ expression text; ``v`` is a variant expression and ``t`` its kind from
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
 
 def json_type_sql(v: str) -> str:
     """Kind of a variant: null, string, array, object, boolean or number.
@@ -56,13 +52,3 @@ def text_array_sql(v: str, t: str) -> str:
         f"WHEN {t} IN ('string', 'number', 'boolean') THEN array(try_variant_get({v}, '$', 'string')) "
         f"WHEN {t} = 'object' THEN array(to_json({v})) END"
     )
-
-
-# Column-returning forms, for single uses.
-
-def json_type(value: Column) -> Column:
-    """Kind of a variant column (see :func:`json_type_sql`)."""
-    kinds = F.create_map(*[F.lit(x) for x in (
-        "VOID", "null", "STRING", "string", "ARRAY", "array", "OBJECT", "object", "BOOLEAN", "boolean")])
-    head = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(kinds[head], F.lit("number")))

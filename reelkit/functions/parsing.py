@@ -164,6 +164,13 @@ def cast_lenient(column: str, to: str = "double") -> Column:
     return expr(cast_lenient_sql(ident(column), to))
 
 
-def try_cast(c: Column, to: str) -> Column:
-    """Cast that gives NULL instead of failing on text that does not convert."""
-    return c.try_cast(to)
+def cast_whole(column: str) -> Column:
+    """A text column of whole numbers cast to ``bigint``; other text gives NULL."""
+    text = ident(column)
+    return expr(f"CASE WHEN {text} RLIKE {lit(P.WHOLE_NUMBER)} THEN try_cast({text} AS bigint) END")
+
+
+def parse_day(column: str) -> Column:
+    """A text column of dates as YYYY-MM-DD; other text and impossible dates give NULL."""
+    text = ident(column)
+    return expr(f"CASE WHEN {text} RLIKE {lit(P.DAY)} THEN try_to_date({text}, 'yyyy-MM-dd') END")

@@ -58,6 +58,9 @@ PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A whole number: sign and digits.
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
+# A date as YYYY-MM-DD.
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 # Text that is empty after removing white space (Unicode spaces and the
 # ASCII separator controls included).
 BLANK = r"(?U)^[\s\x1c-\x1f]*$"

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.json_values import json_type
 from reelkit.operators.columns import q
 
 
@@ -35,15 +34,14 @@ def unmatched_rows(df: DataFrame, text: str, patterns: Sequence[str]) -> DataFra
     return df.where(cond)
 
 
-def non_string_values(df: DataFrame, rec: str = "rec") -> DataFrame:
-    """Per key, the values that are neither strings nor JSON null.
+def count_non_strings(kinds: DataFrame) -> DataFrame:
+    """Per ``key``, how many values of ``(key, kind)`` are neither strings nor JSON null.
 
     Columns: ``key``, ``lists``, ``numbers``, ``other`` (objects, booleans);
     only keys with at least one such value.
     """
-    kv = df.select(F.explode(F.col(rec)).alias("key", "value"))
-    kind = json_type(F.col("value"))
-    out = kv.groupBy("key").agg(
+    kind = F.col("kind")
+    out = kinds.groupBy("key").agg(
         F.count_if(kind == "array").alias("lists"),
         F.count_if(kind == "number").alias("numbers"),
         F.count_if(kind.isin("object", "boolean")).alias("other"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.parsing import cast_lenient, try_cast
-from reelkit.functions.patterns import PLAIN_NUMBER, WHOLE_NUMBER
+from reelkit.functions.parsing import cast_lenient, cast_whole, parse_day
+from reelkit.functions.patterns import DAY, PLAIN_NUMBER, WHOLE_NUMBER
 from reelkit.functions.sql import lit
 from reelkit.operators.audits import domain_violations
 from reelkit.operators.profile import approx_cardinality, column_profile, value_counts
@@ -28,14 +28,15 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Non-adult catalogue rows with typed numeric and date columns.
 
     The filter comes first: it is what removes shifted, corrupt rows.  The
-    casts never fail a job; text that is not a number or a date gives NULL.
+    casts never fail a job; text that is not exactly a number or a date, with
+    nothing around it, gives NULL.
     """
     rows = non_adult_rows(catalog)
     typed = {
-        "budget": try_cast(F.col("budget"), "bigint"),
-        "id": try_cast(F.col("id"), "bigint"),
-        "popularity": try_cast(F.col("popularity"), "double"),
-        "release_date": F.try_to_date(F.col("release_date"), "yyyy-MM-dd"),
+        "budget": cast_whole("budget"),
+        "id": cast_whole("id"),
+        "popularity": cast_lenient("popularity"),
+        "release_date": parse_day("release_date"),
         "revenue": cast_lenient("revenue"),
         "runtime": cast_lenient("runtime"),
         "video": F.lit(VIDEO_VALUE),
@@ -49,7 +50,7 @@ def _conversions() -> dict[str, tuple[bool, str]]:
     """Typed column: whether a failed value may stop the film job, and SQL telling if its text converts."""
     whole = "({c} RLIKE " + lit(WHOLE_NUMBER) + " AND try_cast({c} AS bigint) IS NOT NULL)"
     number = "({c} RLIKE " + lit(PLAIN_NUMBER) + ")"
-    day = "({c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' AND try_to_date({c}, 'yyyy-MM-dd') IS NOT NULL)"
+    day = "({c} RLIKE " + lit(DAY).replace("{", "{{").replace("}", "}}") + " AND try_to_date({c}, 'yyyy-MM-dd') IS NOT NULL)"
     count = f"({whole} OR ({number} AND NOT {{c}} RLIKE {lit(WHOLE_NUMBER)} AND try_cast(try_cast({{c}} AS double) AS bigint) = try_cast({{c}} AS double)))"
     kinds = {"budget": (True, whole), "id": (True, whole), "popularity": (True, number), "release_date": (True, day),
              "revenue": (False, number), "runtime": (False, number), "vote_average": (False, number), "vote_count": (False, count)}
@@ -61,7 +62,7 @@ def catalog_conversion_failures(catalog: DataFrame) -> DataFrame:
     cells = [F.struct(F.lit(c).alias("column"), F.lit(strict).alias("strict"), F.col(c).alias("value"), F.expr(sql).alias("fits"))
              for c, (strict, sql) in _conversions().items()]
     rows = non_adult_rows(catalog).select("src_line", F.inline(F.array(*cells)))
-    return rows.where("value <> '' AND NOT fits").drop("fits")
+    return rows.where("value <> '' AND NOT coalesce(fits, false)").drop("fits")
 
 
 def catalog_conversion_report(catalog: DataFrame, fail_on_strict: bool = False) -> DataFrame:
@@ -115,15 +116,16 @@ def duplicate_catalog_ids(catalog: DataFrame) -> DataFrame:
     """Ids on two or more cleaned rows: their count, whether the rows are
     identical apart from ``src_line``, and their ``src_line`` values."""
     clean = clean_catalog(catalog).where(F.col("id").isNotNull())
-    rest = F.struct(*[F.col(c) for c in CATALOG_COLUMNS if c != "src_line"])
-    grouped = clean.groupBy("id").agg(
+    # Rows are compared by a digest of theirs, so that no row is shuffled whole.
+    rest = F.to_json(F.struct(*[c for c in CATALOG_COLUMNS if c != "src_line"]), {"ignoreNullFields": "false"})
+    grouped = clean.select("id", "src_line", F.sha2(rest, 256).alias("__row")).groupBy("id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min(rest).alias("__lo"),
-        F.max(rest).alias("__hi"),
+        F.min("__row").alias("__lo"),
+        F.max("__row").alias("__hi"),
         F.sort_array(F.collect_list("src_line")).alias("src_lines"),
     )
     return grouped.where(F.col("rows") >= 2).select(
-        "id", "rows", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"), "src_lines"
+        "id", "rows", (F.col("__lo") == F.col("__hi")).alias("identical"), "src_lines"
     )
 
 
@@ -141,13 +143,13 @@ _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 def _clean_column_sql(c: str) -> str:
     typed = {
-        "budget": "TRY_CAST(budget AS BIGINT)",
-        "id": "TRY_CAST(id AS BIGINT)",
-        "popularity": "TRY_CAST(popularity AS DOUBLE)",
-        "release_date": "CAST(TRY_STRPTIME(release_date, '%Y-%m-%d') AS DATE)",
+        "budget": "CASE WHEN regexp_full_match(budget, '[+-]?[0-9]+') THEN TRY_CAST(budget AS BIGINT) END",
+        "id": "CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN TRY_CAST(id AS BIGINT) END",
+        "release_date": "CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                        "THEN CAST(TRY_STRPTIME(release_date, '%Y-%m-%d') AS DATE) END",
         "video": "'True'",
     }
-    for name, to in (("revenue", "DOUBLE"), ("runtime", "DOUBLE"), ("vote_average", "DOUBLE"), ("vote_count", "BIGINT")):
+    for name, to in (("popularity", "DOUBLE"), ("revenue", "DOUBLE"), ("runtime", "DOUBLE"), ("vote_average", "DOUBLE"), ("vote_count", "BIGINT")):
         typed[name] = (f"CASE WHEN regexp_full_match({name}, '{_NUMBER}') "
                        f"THEN TRY_CAST(TRY_CAST({name} AS DOUBLE) AS {to}) END")
     return f"{typed.get(c, c)} AS {c}"

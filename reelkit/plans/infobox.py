@@ -20,8 +20,7 @@ from reelkit.functions.json_values import (
 )
 from reelkit.functions.sql import expr, lit
 from reelkit.operators import records as R
-from reelkit.operators.audits import non_string_values as _non_string_values
-from reelkit.operators.audits import unmatched_rows
+from reelkit.operators.audits import count_non_strings, unmatched_rows
 from reelkit.operators.columns import kept_when_dense
 from reelkit.operators.dedup import keep_first
 from reelkit.operators.profile import column_profile
@@ -218,7 +217,8 @@ def truncated_imdb_ids(raw: DataFrame) -> DataFrame:
 def duplicate_infobox_links(raw: DataFrame) -> DataFrame:
     """Imdb ids held by several film records: the kept record and the dropped ones."""
     films = film_records(raw).where(F.col("imdb_id").isNotNull())
-    grouped = films.groupBy("imdb_id").agg(
+    # Bodies are compared by their digests, so that none is shuffled.
+    grouped = films.select("imdb_id", "rec_id", F.sha2("body", 256).alias("body")).groupBy("imdb_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("rec_id").alias("kept_rec_id"),
         F.sort_array(F.collect_list("rec_id")).alias("ids"),
@@ -255,7 +255,7 @@ def stage_row_counts(raw: DataFrame) -> DataFrame:
         F.count_if("valid").alias("valid"),
         F.count_if("film").alias("films"),
         (F.count_distinct(F.when(F.col("film"), F.col("imdb_id")))
-         + F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0))).alias("deduplicated"),
+         + F.coalesce(F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0)), F.lit(0))).alias("deduplicated"),
     )
     stages = ["raw", "valid", "films", "deduplicated"]
     return counts.select(F.inline(F.array(*[
@@ -263,9 +263,27 @@ def stage_row_counts(raw: DataFrame) -> DataFrame:
     ])))
 
 
+def _first_films_kinds(raw: DataFrame) -> DataFrame:
+    """Of the first record per film, each merged key with the JSON type of its value: ``(key, kind)``.
+
+    Only names and types are shuffled to choose the records.  Every record adds a
+    row with a null key, and ``alt_titles`` and ``imdb_id`` count as keys.
+    """
+    merged = fold_and_merge(film_records(raw).select("imdb_id", "rec_id", "rec"))
+    kinds = expr(
+        "concat(transform(filter(map_entries(rec), e -> NOT e.key IN ('alt_titles', 'imdb_id')), "
+        f"e -> named_struct('key', e.key, 'kind', {json_type_sql('e.value')})), "
+        "array(named_struct('key', 'alt_titles', 'kind', if(alt_titles IS NULL, 'null', 'map')), "
+        "named_struct('key', 'imdb_id', 'kind', if(imdb_id IS NULL, 'null', 'string')), "
+        "named_struct('key', CAST(NULL AS STRING), 'kind', 'film')))"
+    )
+    chosen = keep_first(merged.select("imdb_id", "rec_id", kinds.alias("kinds")), ["imdb_id"], order="rec_id")
+    return chosen.select(F.inline("kinds"))
+
+
 def non_string_values(raw: DataFrame) -> DataFrame:
     """Per merged key of the chosen records, values that are not plain strings."""
-    return _non_string_values(deduped_films(raw), rec="rec")
+    return count_non_strings(_first_films_kinds(raw).where("key IS NOT NULL AND kind <> 'map'"))
 
 
 # ---------------------------------------------------------------- sparse columns
@@ -276,21 +294,12 @@ def prune_sparse_columns(raw: DataFrame) -> DataFrame:
     The table has one column per merged key of the chosen records, plus
     ``alt_titles`` and ``imdb_id``.
     """
-    films = deduped_films(raw)
-    n = films.select(F.count(F.lit(1))).scalar()
-    kv = films.select(F.explode("rec").alias("key", "value")).where(~F.col("key").isin("alt_titles", "imdb_id"))
-    kinds = kv.select("key", expr(json_type_sql("value")).alias("kind"))
-    keys = kinds.groupBy("key").agg(F.count_if(F.col("kind") != "null").alias("non_null"))
-    extra = films.agg(
-        F.count("alt_titles").alias("alt_titles"), F.count("imdb_id").alias("imdb_id")
-    ).select(F.inline(F.array(
-        F.struct(F.lit("alt_titles").alias("key"), F.col("alt_titles").alias("non_null")),
-        F.struct(F.lit("imdb_id").alias("key"), F.col("imdb_id").alias("non_null")),
-    )))
-    counts = keys.unionByName(extra)
-    return counts.select(
+    counts = _first_films_kinds(raw).groupBy("key").agg(F.count_if(F.col("kind") != "null").alias("non_null"))
+    together = counts.agg(  # one entry per key
+        F.max(F.when(F.col("key").isNull(), F.col("non_null"))).alias("films"), F.collect_list(F.struct("key", "non_null")).alias("keys"))
+    return together.select("films", F.inline("keys")).where("key IS NOT NULL").select(
         F.col("key").alias("column"), "non_null",
-        kept_when_dense(F.col("non_null"), n, SPARSE_NULL_SHARE).alias("kept"),
+        kept_when_dense(F.col("non_null"), F.col("films"), SPARSE_NULL_SHARE).alias("kept"),
     )
 
 

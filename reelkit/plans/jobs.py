@@ -228,21 +228,30 @@ def current_ratings(spark, folder):
     return RT.current_ratings(_ratings(spark, folder))
 
 
-def catalog_conversion_report(spark, folder):
-    return C.catalog_conversion_report(_catalog(spark, folder))
+def catalog_conversion_report(spark, folder, fail_on_strict=False):
+    """Count the catalogue texts that do not fit their column's type; list each in a table.
+
+    With ``fail_on_strict`` the job fails, once the table is written, when a column
+    that the film job depends on holds such text.
+    """
+    catalog = _catalog(spark, folder)
+    sinks.replace_table(C.catalog_conversion_failures(catalog), job_folder(spark, "catalog_conversion_report") + "/failures")
+    return C.catalog_conversion_report(catalog, fail_on_strict)
 
 
 def bulk_ratings_load(spark, folder):
-    """Append the ratings file to a ratings table; returns the rows appended."""
-    ratings = _ratings(spark, folder)
+    """Append the ratings file to a ratings table; returns the rows appended.
+
+    A file is known by its path: loading it again replaces what it brought before.
+    """
     target = job_folder(spark, "bulk_ratings_load") + "/ratings"
-    _, loaded = L.bulk_ratings_load(ratings, target, L.content_id(ratings))
+    _, loaded = L.bulk_ratings_load(_ratings(spark, folder), target, L.source_id(table_path(folder, "user_ratings")))
     return loaded
 
 
 def rating_counts_upsert(spark, folder):
     path = job_folder(spark, "rating_counts_upsert") + "/rating_counts"
-    return L.rating_counts_upsert(_ratings(spark, folder), path)
+    return L.rating_counts_upsert(_ratings(spark, folder), path, L.source_id(table_path(folder, "user_ratings")))
 
 
 def _stream_source(path: str) -> str:

@@ -8,8 +8,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.plans.ratings import RATING_COLUMNS, rating_distribution
-from reelkit.sources.sinks import append_load, table_exists
+from reelkit.plans.ratings import RATING_COLUMNS, rating_counts_by_year
+from reelkit.sources.sinks import append_load
 from reelkit.sources.tables import RATINGS_SCHEMA
 
 RAW_RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
@@ -38,82 +38,39 @@ def bulk_ratings_load(ratings: DataFrame, target: str, load_id: str) -> tuple[in
 
 # ---------------------------------------------------------------- counts upsert
 
-def content_id(df: DataFrame) -> str:
-    """A name for the rows of a table: equal rows in any order give the same name."""
-    row = F.xxhash64(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).cast("decimal(20,0)")
-    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
-    return hashlib.sha1(f"{rows}:{total}".encode()).hexdigest()[:16]
+def source_id(path: str) -> str:
+    """A short name for the source at ``path``, fit for a folder."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
 
 
-def _add_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored counts plus a batch's counts, cell by cell, per film.
+def rating_counts_upsert(ratings: DataFrame, path: str, source: str) -> DataFrame:
+    """Merge a source's ratings into the stored per-film counts at ``path``; return the stored table.
 
-    ``sum`` ignores NULLs and is NULL only when every input is, which is the
-    merge rule (NULL plus a count is that count, NULL plus NULL stays NULL);
-    films new to the table simply appear.  One aggregation over the union,
-    combined map-side, instead of a two-sided join.
+    The counts are stored by source and UTC year, and each such batch replaces
+    what was stored of it.  So a batch that comes again changes nothing, ratings
+    added to a source count once, and late ratings in a source of their own are
+    added.  The stored table is the sum over all batches: a cell is NULL when it is
+    NULL in every batch, and new films simply appear.  All years are counted in one
+    aggregation and written together.  ``ratings`` must hold the source's years in
+    full; a stored year that no longer occurs in it stays as it was.
     """
-    both = stored.select("movieId", *RATING_COLUMNS).unionByName(batch.select("movieId", *RATING_COLUMNS))
-    return both.groupBy("movieId").agg(*[F.sum(c).cast("bigint").alias(c) for c in RATING_COLUMNS])
+    counts = rating_counts_by_year(ratings)
+    # A shuffle by year would leave a task per year; writing where the counts lie keeps all busy.
+    (counts.withColumn("source", F.lit(source)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("source", "year").parquet(path))
+    return stored_counts(ratings.sparkSession, path)
 
 
-class CountsTable:
-    """A stored per-film rating-count table that merges batches once each.
+def stored_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The per-film counts kept by :func:`rating_counts_upsert`, all sources and years together."""
+    batches = spark.read.schema(COUNTS_SCHEMA + ", source string, year int").parquet(path)
+    return add_counts(batches)
 
-    Every merge writes a full new snapshot into its own folder,
-    ``snapshots/version=N/batch=B``; the current table is the snapshot with
-    the highest version.  A folder becomes visible only when its write has
-    committed, so the committed folders double as the record of merged
-    batches: a batch already there is skipped, and a merge that stopped
-    part-way left nothing visible and is simply redone.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.snapshots = path + "/snapshots"
-        self._applied: dict[str, int] | None = None
-
-    def applied(self) -> dict[str, int]:
-        """Batches merged so far and the version each produced."""
-        if self._applied is None:
-            self._applied = {}
-            if table_exists(self.spark, self.snapshots):
-                table = self.spark.read.schema(COUNTS_SCHEMA + ", version int, batch string").parquet(self.snapshots)
-                for r in table.select("version", "batch").distinct().collect():
-                    self._applied[r["batch"]] = r["version"]
-        return self._applied
-
-    def _snapshot(self, version: int, batch_id: str) -> str:
-        return f"{self.snapshots}/version={version}/batch={batch_id}"
-
-    def current(self) -> DataFrame:
-        applied = self.applied()
-        if not applied:
-            return self.spark.createDataFrame([], COUNTS_SCHEMA)
-        batch_id, version = max(applied.items(), key=lambda kv: kv[1])
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self._snapshot(version, batch_id))
-
-    def merge(self, batch_id: str, counts: DataFrame) -> bool:
-        """Merge one batch's counts; returns False when it was already merged."""
-        applied = self.applied()
-        if batch_id in applied:
-            return False
-        version = max(applied.values(), default=0) + 1
-        merged = _add_cells(self.current(), counts.select("movieId", *RATING_COLUMNS))
-        merged.write.mode("overwrite").parquet(self._snapshot(version, batch_id))
-        applied[batch_id] = version
-        return True
-
-
-def rating_counts_upsert(ratings: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
-    """Merge a load of ratings into the stored counts; return the stored table.
-
-    A load is known by ``load_id``, or else by its content, so a load that comes
-    again changes nothing, while late ratings of earlier years are added like
-    any others.  All years of a load are summed in one aggregation and stored in
-    one write; the sums per film are the same as year by year.
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Counts of several batches per film, cell by cell.
+
+    ``sum`` ignores NULLs and is NULL only when every input is: NULL plus a count is
+    that count, and NULL plus NULL stays NULL.
     """
-    table = CountsTable(ratings.sparkSession, path)
-    table.merge(load_id or content_id(ratings), rating_distribution(ratings))
-    return table.current()
+    return counts.groupBy("movieId").agg(*[F.sum(c).cast("bigint").alias(c) for c in RATING_COLUMNS])

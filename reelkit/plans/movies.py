@@ -186,19 +186,24 @@ def compare_revenue(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     return _pairs(j, F.col("box_office"), F.coalesce("revenue", F.lit(0.0)))
 
 
+def _grid(pairs: DataFrame) -> DataFrame:
+    """Pairs on a 10 by 10 grid; they are joined once for its bounds and its cells."""
+    return pair_grid(materialize(pairs.select("wiki", "kaggle")), "wiki", "kaggle", 10)
+
+
 def compare_runtime_grid(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     """Wiki against catalogue running times on a 10 by 10 grid, missing as 0."""
-    return pair_grid(compare_runtime(raw_infobox, catalog), "wiki", "kaggle", 10)
+    return _grid(compare_runtime(raw_infobox, catalog))
 
 
 def compare_budget_grid(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     """Wiki against catalogue budgets on a 10 by 10 grid, missing as 0."""
-    return pair_grid(compare_budget(raw_infobox, catalog), "wiki", "kaggle", 10)
+    return _grid(compare_budget(raw_infobox, catalog))
 
 
 def compare_revenue_grid(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     """Box office against revenue (films under a billion) on a 10 by 10 grid."""
-    return pair_grid(compare_revenue(raw_infobox, catalog), "wiki", "kaggle", 10)
+    return _grid(compare_revenue(raw_infobox, catalog))
 
 
 def compare_release_dates(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -101,19 +101,18 @@ def test_bulk_load_is_exactly_once_after_restart(spark, odd, out_dir):
 def test_counts_upsert_equals_distribution_and_ignores_repeats(spark, odd, out_dir):
     ratings = odd[2]
     path = os.path.join(out_dir, "counts")
-    result = L.rating_counts_upsert(ratings, path)
     expected = rows_of(R.rating_distribution(ratings))
-    assert_same_rows(rows_of(result), expected)
-    assert_same_rows(rows_of(L.rating_counts_upsert(ratings, path)), expected)
+    for _ in range(2):
+        assert_same_rows(rows_of(L.rating_counts_upsert(ratings, path, "first")), expected)
 
 
-def test_late_ratings_of_a_merged_year_are_added(spark, out_dir):
+def test_counts_of_a_grown_source_and_of_late_files(spark, odd, out_dir):
     path = os.path.join(out_dir, "counts")
-    first = spark.createDataFrame([(1, 7, 4.0, 951_000_000)], RATINGS_SCHEMA)
-    late = spark.createDataFrame([(2, 7, 4.0, 952_000_000)], RATINGS_SCHEMA)
-    L.rating_counts_upsert(first, path)
-    for _ in range(2):
-        assert L.rating_counts_upsert(late, path).collect()[0]["rating_4_0"] == 2
+    part = F.pmod(F.xxhash64("userId", "timestamp"), F.lit(3))
+    # The source grows, then comes again; a late file with ratings of the same years follows, twice.
+    for source, rows in [("a", part == 0), ("a", part <= 1), ("a", part <= 1), ("late", part == 2), ("late", part == 2)]:
+        stored = L.rating_counts_upsert(odd[2].where(rows), path, source)
+    assert_same_rows(rows_of(stored), rows_of(R.rating_distribution(odd[2])))
 
 
 def test_replace_that_fails_keeps_the_table(spark, out_dir):

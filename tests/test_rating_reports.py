@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -64,6 +64,20 @@ def test_conversion_report_counts_and_lists_what_fails(spark):
     assert clean["vote_count"] == 9007199254740993 and clean["runtime"] is None
 
 
+@pytest.mark.parametrize("column,texts", [
+    ("budget", {"12": 12, "-7": -7, "+5": 5, " 12": None, "12\n": None, "1.0": None, "99999999999999999999": None}),
+    ("popularity", {"1.5": 1.5, "1e3": 1000.0, "1.5d": None, ".5": None, "NaN": None, " 1": None, "": None}),
+    ("release_date", {"2001-02-03": date(2001, 2, 3), "2001-2-3": None, " 2001-02-03": None, "2001-02-30": None}),
+    ("vote_count", {"3": 3, "1e30": None}),
+])
+def test_catalogue_accepts_only_plain_values(spark, column, texts):
+    rows = spark.createDataFrame([(i, "False", t) for i, t in enumerate(texts)], f"src_line bigint, adult string, {column} string")
+    rows = rows.selectExpr("src_line", *[c if c in rows.columns else f"CAST(NULL AS STRING) AS {c}" for c in CATALOG_COLUMNS if c != "src_line"])
+    assert [r[column] for r in C.clean_catalog(rows).orderBy("src_line").collect()] == list(texts.values())
+    failed = {r["value"] for r in C.catalog_conversion_failures(rows).collect()}
+    assert failed == {t for t, v in texts.items() if v is None and t}
+
+
 def test_seeded_sample_ignores_partitions(spark):
     rows = spark.range(500).selectExpr("id % 100 AS a", "cast(id % 100 AS string) AS b")
     samples = [sorted(map(tuple, sample_n(rows.repartition(n), 20, seed=7).collect())) for n in (1, 5, 13)]
