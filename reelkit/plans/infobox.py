@@ -490,7 +490,26 @@ def _dense_flags(kinds: DataFrame, n_keys: int) -> Column:
     return stats.selectExpr(f"array({flags})").scalar()
 
 
-def wiki_films(raw: DataFrame) -> DataFrame:
+def _value_keys() -> list[str]:
+    """The merged keys that the cleaned table reads; a key's place is its slot."""
+    return list(dict.fromkeys(
+        [k for _, k in TEXT_COLUMNS] + [k for _, k in PARSED_COLUMNS] + [k for _, k in ARRAY_COLUMNS] + ["Language"]
+    ))
+
+
+def fill_counts(films: DataFrame) -> DataFrame:
+    """One row: the number ``n`` of unpruned :func:`wiki_films` and, per slot, of those with a value."""
+    return films.selectExpr("count(1) AS n", *[f"count_if(filled[{i}]) AS c{i}" for i in range(len(_value_keys()))])
+
+
+def dense_columns(counts: DataFrame) -> list[str]:
+    """The columns that pruning keeps, from :func:`fill_counts` of all films, in one row or several."""
+    slot = {k: i for i, k in enumerate(_value_keys())}
+    total = counts.agg(*[F.sum(c).alias(c) for c in counts.columns]).first()
+    return [c for c, k in TEXT_COLUMNS + PARSED_COLUMNS + ARRAY_COLUMNS if total["n"] and total["n"] - total[f"c{slot[k]}"] < SPARSE_NULL_SHARE * total["n"]]
+
+
+def wiki_films(raw: DataFrame, pruned: bool = True) -> DataFrame:
     """The cleaned infobox table plus alternate titles and the raw Language value's shape.
 
     Adds ``alt_titles`` (one map, never pruned), ``language_is_list`` and ``language_value`` (the Language value as
@@ -503,10 +522,11 @@ def wiki_films(raw: DataFrame) -> DataFrame:
     The id is read from the chosen record instead of the grouping key: a join's
     filter on it then stays above the shuffle, which the count of dense columns
     can therefore share.
+
+    With ``pruned=False`` sparse columns keep their values, and ``filled`` tells which
+    slots of :func:`fill_counts` hold one.
     """
-    keys = list(dict.fromkeys(
-        [k for _, k in TEXT_COLUMNS] + [k for _, k in PARSED_COLUMNS] + [k for _, k in ARRAY_COLUMNS] + ["Language"]
-    ))
+    keys = _value_keys()
     slot = {k: i for i, k in enumerate(keys)}
     films = film_records(raw).selectExpr(
         "imdb_id AS film", "imdb_id", "rec_id", f"{R.fold_keys_sql('rec', ALT_TITLE_KEYS)} AS alt_titles",
@@ -515,7 +535,8 @@ def wiki_films(raw: DataFrame) -> DataFrame:
     values = keep_first(films, ["film"], order="rec_id").drop("film")
     kinds = values.selectExpr("*", *[f"{json_type_sql(f'v{i}')} AS t{i}" for i in range(len(keys))])
     parsed_slots = [slot[k] for _, k in PARSED_COLUMNS]
-    texts = kinds.select("*", _dense_flags(kinds, len(keys)).alias("dense")).selectExpr("*", *[
+    dense = _dense_flags(kinds, len(keys)) if pruned else expr(f"array_repeat(true, {len(keys)})")
+    texts = kinds.select("*", dense.alias("dense")).selectExpr("*", *[
         f"CASE WHEN t{i} != 'null' THEN {flatten_text_sql(f'v{i}', f't{i}')} END AS x{i}" for i in parsed_slots
     ])
     parsers = [PS.parse_box_office_sql, PS.parse_budget_sql, PS.parse_release_date_sql, PS.parse_running_time_sql]
@@ -534,6 +555,8 @@ def wiki_films(raw: DataFrame) -> DataFrame:
         f"CASE WHEN t{lang} = 'array' THEN true WHEN t{lang} != 'null' THEN false END AS language_is_list",
         f"{text_array_sql(f'v{lang}', f't{lang}')} AS language_value", "alt_titles",
     ]
+    if not pruned:
+        cols.append("array(" + ", ".join(f"coalesce(t{i} != 'null', false)" for i in range(len(keys))) + ") AS filled")
     return texts.selectExpr(*cols)
 
 

@@ -16,9 +16,11 @@ from reelkit.plans import infobox as I
 from reelkit.plans import loads as L
 from reelkit.plans import movies as M
 from reelkit.plans import ratings as RT
+from reelkit.plans import refresh as RF
 from reelkit.sources import sinks
+from reelkit.sources.files import scan_csv, scan_json_records
 from reelkit.sources.locations import job_folder
-from reelkit.sources.tables import read_infobox_records, read_movie_catalog, read_user_ratings, table_path
+from reelkit.sources.tables import CATALOG_COLUMNS, read_infobox_records, read_movie_catalog, read_user_ratings, table_path
 from reelkit.streaming import ratings as S
 
 
@@ -290,12 +292,39 @@ def reconcile_sources_date_filtered(spark, folder):
     return spark.read.parquet(out)
 
 
-def film_etl(spark, folder):
-    """Publish movies, ratings and movies_w_ratings; returns movies_w_ratings."""
-    base = job_folder(spark, "film_etl")
-    targets = {name: f"{base}/{name}" for name in ("movies", "ratings", "movies_w_ratings")}
-    M.film_etl(*_two(spark, folder), _ratings(spark, folder), targets)
-    return spark.read.parquet(targets["movies_w_ratings"])
+def film_etl(spark, folder, fail_on_strict=False):
+    """Publish movies, ratings and movies_w_ratings together; returns movies_w_ratings.
+
+    With ``fail_on_strict`` the job stops before it writes when a catalogue column
+    that it depends on holds text that does not convert.
+    """
+    if fail_on_strict:
+        C.catalog_conversion_report(_catalog(spark, folder), fail_on_strict)
+    tables = sinks.TableSet(spark, job_folder(spark, "film_etl"))
+    return M.publish_films(*_two(spark, folder), _ratings(spark, folder), tables)
+
+
+def film_etl_from_files(spark, infoboxes, catalog, ratings):
+    """Run :func:`film_etl` on raw files: JSON arrays of infoboxes, and CSVs of the catalogue and the ratings.
+
+    Infobox files that are damaged, and bodies that are not JSON objects, are listed in
+    the table ``quarantine``; a damaged CSV file or a missing column stops the job.
+    """
+    base = job_folder(spark, "film_etl_from_files")
+    records = scan_json_records(spark, infoboxes)
+    films = scan_csv(spark, catalog, {c: "string" for c in CATALOG_COLUMNS if c != "src_line"})
+    given = scan_csv(spark, ratings, {"userId": "bigint", "movieId": "bigint", "rating": "double", "timestamp": "bigint"}, multi_line=False, number_as=None)
+    sinks.replace_table(I.quarantine_bad_records(records), base + "/quarantine")
+    return M.publish_films(records, films, given, sinks.TableSet(spark, base + "/tables"))
+
+
+def refresh_film_tables(spark, folder):
+    """Publish the film tables of the first load, unless they exist, and apply all deliveries; returns movies_w_ratings."""
+    tables = sinks.TableSet(spark, job_folder(spark, "refresh_film_tables"))
+    if not tables.versions():
+        RF.publish_first_load(tables, *_two(spark, folder), _ratings(spark, folder))
+    RF.refresh_film_tables(tables, *(spark.read.parquet(table_path(folder, f"{name}_deliveries")) for name in ("infobox", "catalog", "rating")))
+    return tables.read("movies_w_ratings")
 
 
 def films_without_ratings(spark, folder):

@@ -16,7 +16,7 @@ from reelkit.operators.sampling import head_rows, sample_n
 from reelkit.plans.catalog import catalog_ids, clean_catalog
 from reelkit.plans.infobox import deduped_films, wiki_films
 from reelkit.plans.ratings import RATING_COLUMNS, rating_distribution
-from reelkit.sources.sinks import Target, materialize, read_table, replace_table, replace_tables
+from reelkit.sources.sinks import TableSet, Target, materialize, read_table, replace_table, replace_tables
 
 SUFFIXES = ("_wiki", "_kaggle")
 
@@ -42,9 +42,17 @@ def joined_sources(raw_infobox: DataFrame, catalog: DataFrame) -> DataFrame:
     empty, ``0``, any text that is not tt plus seven digits) are dropped
     before the shuffle, so such junk values cannot pile up in one task.
     """
-    wiki = wiki_films(raw_infobox)
-    cat = clean_catalog(catalog).where(F.col("imdb_id").rlike("^" + P.IMDB_ID + "$"))
-    return join_with_suffixes(wiki, cat, "imdb_id", SUFFIXES)
+    return join_films(wiki_films(raw_infobox), linkable_catalog(catalog))
+
+
+def linkable_catalog(catalog: DataFrame) -> DataFrame:
+    """The cleaned catalogue rows whose imdb id can equal one of an infobox."""
+    return clean_catalog(catalog).where(F.col("imdb_id").rlike("^" + P.IMDB_ID + r"\z"))
+
+
+def join_films(wiki: DataFrame, cleaned_catalog: DataFrame) -> DataFrame:
+    """Inner join of cleaned films of both sources on imdb id, clashing columns with suffixes."""
+    return join_with_suffixes(wiki, cleaned_catalog, "imdb_id", SUFFIXES)
 
 
 def settle_fields(joined: DataFrame, extra: list[str] = (), settled: dict[str, str] | None = None) -> DataFrame:
@@ -121,6 +129,16 @@ def film_etl(raw_infobox: DataFrame, catalog: DataFrame, ratings: DataFrame, tar
     return joined
 
 
+def publish_films(raw_infobox: DataFrame, catalog: DataFrame, ratings: DataFrame, tables: TableSet) -> DataFrame:
+    """Build ``movies``, ``ratings`` and ``movies_w_ratings`` as one version of ``tables``; returns the last."""
+    version = tables.begin()
+    movies = version.write("movies", reconcile_sources(raw_infobox, catalog))
+    counts = version.write("ratings", rating_distribution(ratings))
+    version.write("movies_w_ratings", movies_with_ratings(movies, counts))
+    version.publish()
+    return tables.read("movies_w_ratings")
+
+
 def films_without_ratings(raw_infobox: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Reconciled films whose rating counts are all 0."""
     joined = movies_with_ratings(reconcile_sources(raw_infobox, catalog), rating_distribution(ratings))

@@ -71,6 +71,35 @@ def _file_system(spark, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+class _OpenFile:
+    """A file of any store that Spark reads, opened on the driver to look at its ends."""
+
+    def __init__(self, spark, path: str):
+        system, place = _file_system(spark, path)
+        self._stream, self._jvm = system.open(place), spark._jvm
+
+    def __enter__(self) -> _OpenFile:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._stream.close()
+
+    def readline(self) -> str | None:
+        """The first line as UTF-8."""
+        reader = self._jvm.java.io.InputStreamReader(self._stream, "UTF-8")
+        return self._jvm.java.io.BufferedReader(reader).readLine()
+
+    def last_byte(self, size: int) -> int:
+        """The last byte of a file of ``size`` bytes."""
+        self._stream.seek(size - 1)
+        return self._stream.read()
+
+
+def open_file(spark, path: str) -> _OpenFile:
+    """Open a file on the driver; use it in a ``with`` statement."""
+    return _OpenFile(spark, path)
+
+
 def replace_table(df: DataFrame, target: Target) -> None:
     """Replace a table; one that cannot be computed or written leaves the old one."""
     replace_tables([(df, target)])
@@ -111,6 +140,56 @@ def replace_tables(tables: Sequence[tuple[DataFrame, Target]]) -> None:
             write_table(df, target, "overwrite")
 
 
+class TableSet:
+    """Tables in one folder that are published together, each time as a new version.
+
+    A version is written beside the others and becomes visible by one rename, so
+    readers always meet tables of one version, and a run that fails leaves the last one
+    in use.  Earlier versions stay for their owner to remove.  One job at a time may write.
+    """
+
+    def __init__(self, spark, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        """The published versions, ascending."""
+        if not table_exists(self.spark, self.path):
+            return []
+        system, place = _file_system(self.spark, self.path)
+        names = (status.getPath().getName() for status in system.listStatus(place))
+        return sorted(int(name[8:]) for name in names if name.startswith("version="))
+
+    def folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def read(self, name: str) -> DataFrame:
+        """The last published version of a table."""
+        return self.spark.read.parquet(f"{self.folder(self.versions()[-1])}/{name}")
+
+    def begin(self) -> NextVersion:
+        """A new version, invisible until it is published."""
+        return NextVersion(self)
+
+
+class NextVersion:
+    """A version of a :class:`TableSet` that is being written."""
+
+    def __init__(self, tables: TableSet):
+        self._tables, self._folder = tables, f"{tables.path}/unpublished-{uuid.uuid4().hex}"
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table; returns it read back, so that others can build on it."""
+        write_table(df, f"{self._folder}/{name}", "errorifexists")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+    def publish(self) -> None:
+        """Make all tables written so far the current version, in one step."""
+        target = self._tables.folder(max(self._tables.versions(), default=0) + 1)
+        system, place = _file_system(self._tables.spark, self._folder)
+        if not system.rename(place, _file_system(self._tables.spark, target)[1]):
+            raise OSError(f"cannot publish {target}")
+
+
 def create_table(df: DataFrame, target: Target) -> None:
     """Create a table; fails, leaving it unchanged, when it already exists."""
     write_table(df, target, "errorifexists")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 
+import pytest
+
 from reelkit.plans import infobox as I
 from reelkit.sources.files import scan_csv, scan_json_records
 
@@ -83,3 +86,64 @@ def test_json_files_are_numbered_across_and_damaged_ones_are_kept(spark):
     assert [json.loads(r["body"])["x"] for r in rows[:4]] == [1, 2, 3, 4]
     assert len({r["rec_id"] for r in rows}) == 5
     assert [r["body"] for r in I.quarantine_bad_records(scan_json_records(spark, folder)).collect()] == [texts["c.json"]]
+
+
+def _folder(texts):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return folder
+
+
+def test_json_array_is_cut_at_any_byte(spark):
+    # Braces, quotes and backslashes in texts, and nested objects, must not mislead a task that starts among them.
+    r = random.Random(3)
+    marks = ['{"', '"}', "}, {", "\\", '\\"', "]", "\u00e9\u4e2d", "x" * 40, "\n"]
+    records = [{"n": i, "t": "".join(r.choice(marks) for _ in range(r.randint(0, 9))), "o": {"a": [{"b": "}"}] * r.randint(0, 3)}} for i in range(900)]
+    files = {f"{k}.json": json.dumps(records[k * 300 : k * 300 + 300], indent=k or None, ensure_ascii=k == 1) for k in range(3)}
+    sizes = {"spark.sql.files.maxPartitionBytes": "1777", "spark.sql.files.openCostInBytes": "0"}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        folder = _folder(files | {"empty.json": "[]\n"})
+        assert spark.read.text(folder, lineSep="}").rdd.getNumPartitions() > 50
+        rows = scan_json_records(spark, folder).orderBy("rec_id").collect()
+    finally:
+        for k in sizes:
+            spark.conf.unset(k)
+    assert [json.loads(x["body"]) for x in rows] == records
+    assert len({x["rec_id"] for x in rows}) == 900
+
+
+def test_damaged_json_is_set_aside_and_the_rest_kept(spark):
+    texts = {"a.json": "", "b.json": '[{"x": 1}, {"x": "}', "c.json": '{"x": 1}', "d.json": '[{"x": 1}]}', "e.json": '[{"x": 1} {"x": 2}, {"x": 3}]', "f.json": '[{"x": 4}]'}
+    rows = scan_json_records(spark, _folder(texts))
+    bad = I.quarantine_bad_records(rows).collect()
+    assert {os.path.basename(x["src_file"]): x["body"] for x in bad if x["src_file"][-6] in "abd"} == {k: texts[k] for k in ("a.json", "b.json", "d.json")}
+    assert {x["src_file"][-6] for x in bad} == set("abde")
+    assert sorted(json.loads(x["body"])["x"] for x in I.valid_records(rows).collect()) == [1, 1, 3, 4]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_columns_are_found_by_name_and_rows_in_source_order(spark, multi_line):
+    first = "id,t\n" + "".join(f"{i},a{i}\n" for i in range(50))
+    second = "t,more,id\n" + "".join(f" b{i} ,,{i}\n" for i in range(50, 900)) + '"",x,900\n'
+    folder = _folder({"a.csv": first, "b.csv": second})
+    rows = scan_csv(spark, folder, {"id": "bigint", "t": "string"}, multi_line=multi_line).orderBy("src_line").collect()
+    assert [x["id"] for x in rows] == list(range(901))
+    assert [rows[i]["t"] for i in (0, 50, 900)] == ["a0", " b50 ", ""]
+
+
+@pytest.mark.parametrize("texts,columns", [
+    ({"a.csv": "id,t\n1,x\n", "b.csv": ""}, None),
+    ({"a.csv": "id,t\n1,x\n", "b.csv": "id,t\n2,y"}, None),
+    ({"a.csv": "id,t\n1,x\n", "b.csv": "id\n2\n"}, None),
+    ({"a.csv": "id,t\n1,x\n2\n"}, {"id": "bigint"}),
+    ({"a.csv": 'id,t\n1,"x\n2,y\n'}, None),
+    ({"a.csv": "id,t\none,x\n"}, {"id": "bigint", "t": "string"}),
+    ({"a.csv": "id,t\n1,x\n"}, {"id": "bigint", "u": "string"}),
+])
+def test_damaged_csv_fails(spark, texts, columns):
+    with pytest.raises(Exception):
+        scan_csv(spark, _folder(texts), columns).collect()
