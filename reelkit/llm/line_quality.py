@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.functions.sql import ident, lit
-from reelkit.llm.storage import documents, written
+from reelkit.llm.storage import documents, unused_name, written
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 NOT_SPACE = "[^\\x20\\x09-\\x0D]"
@@ -110,14 +110,15 @@ def judge_documents(
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", length_col: str = "n_chars") -> DataFrame:
     """The documents that pass, without the lines above the limits; ``length_col``, if there, follows the text."""
+    key, removed = unused_name(docs, "_key"), unused_name(docs, "_removed")
     verdicts = (
         judge_documents(docs, id_col, text_col, host_col).filter("kept")
-        .select(F.col("row_key").alias("_key"), F.col("removed").alias("_removed")).dropDuplicates(["_key"])
+        .select(F.col("row_key").alias(key), F.col("removed").alias(removed)).dropDuplicates([key])
     )
     text = ident(text_col)
-    cleaned = f"""CASE WHEN _removed IS NULL THEN {text} ELSE
-        array_join(filter(split({text}, '\\n'), line -> NOT array_contains(_removed, {_line_key('line')})), '\\n') END"""
-    kept = docs.join(verdicts, F.expr(f"xxhash64({ident(id_col)}, {ident(host_col)}, {text})") == F.col("_key")).withColumn(text_col, F.expr(cleaned))
+    cleaned = f"""CASE WHEN {removed} IS NULL THEN {text} ELSE
+        array_join(filter(split({text}, '\\n'), line -> NOT array_contains({removed}, {_line_key('line')})), '\\n') END"""
+    kept = docs.join(verdicts, F.expr(f"xxhash64({ident(id_col)}, {ident(host_col)}, {text})") == F.col(key)).withColumn(text_col, F.expr(cleaned))
     if length_col in docs.columns:
         kept = kept.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
     return kept.select(*[F.expr(ident(c)) for c in docs.columns])

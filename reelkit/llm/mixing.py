@@ -74,7 +74,7 @@ def mixing_plan(
     Columns: id, ``size``, ``source_size``, ``target`` (words wanted of the whole
     source), ``taken`` (size times copies).  Null sources are a source of their own.
     Null and empty texts have size 0 and take nothing.  Repeated rows get equal
-    decisions.  A source without words has target 0.
+    decisions, as do all rows of a source without an id.  A source without words has target 0.
     """
     sized = written(docs.select(F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
     mixed = with_copies(sized, source_targets(sized), id_col, "source", seed)
@@ -86,9 +86,11 @@ def mixing_plan(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
     """The mix itself: each document row as often as ``mixing_plan`` takes it, with unchanged columns."""
     targets = written(source_targets(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))), "targets")
-    mixed = with_copies(docs, targets, id_col, source_col, seed)
+    # The documents' own columns travel as one, so none clashes with those added.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
+    mixed = with_copies(packed, targets, "id", "source", seed)
     repeated = mixed.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return repeated.select("document.*")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

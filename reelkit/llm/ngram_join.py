@@ -28,9 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.functions.sql import ident
 from reelkit.llm import text_arrays as ta
 from reelkit.llm.components import connected_components
-from reelkit.llm.storage import documents, written
+from reelkit.llm.storage import documents, unused_name, written
 
 #: Buckets up to this size are compared by a join of pairs, larger ones in blocks.
 SMALL_BUCKET = 64
@@ -230,22 +231,9 @@ def _similar_documents(classes: DataFrame, copies: DataFrame, sets: DataFrame, t
     return counted.union(pairs).groupBy("text_id").agg(F.sum("near").alias("near"))
 
 
-def ngram_jaccard_join(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    n: int = 5, threshold: float = 0.8, recall: float = 0.999,
-) -> DataFrame:
-    """One row per distinct id: ``(id_col, class_id, n_links)``.
-
-    ``class_id`` is the smallest id that the document is linked to, directly or
-    through others; ``n_links`` counts all documents of the class that are similar
-    to it, its exact copies among them, so it is 0 exactly for documents without any.
-    Words are compared as written.  Texts of fewer than ``n`` words are one
-    shingle; texts that are null or have no words link to nothing.  Rows with a
-    null id are left out, and rows repeating an id count as one document,
-    which belongs to the smallest class of its rows.  Other columns are ignored.
-    """
+def _classes(texts: DataFrame, n: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Classes of similar ``(id, text)``: signatures, members of equal texts, classes of linked texts, shingle sets."""
     bands, rows = choose_bands(threshold, recall)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter("id IS NOT NULL")
     signed = written(texts.mapInArrow(_signatures(n, bands, rows), "id long, key1 long, key2 long, bands array<long>"), "signatures")
     worded = signed.filter(F.size("bands") > 0)
     copies = worded.groupBy("key1", "key2").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
@@ -288,21 +276,59 @@ def ngram_jaccard_join(
     if not further.isEmpty():
         links = written(links.union(further), "links")
         classes = connected_components(links)
+    return signed, members, classes.withColumnRenamed("node", "text_id"), sets
+
+
+def ngram_jaccard_join(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    n: int = 5, threshold: float = 0.8, recall: float = 0.999,
+) -> DataFrame:
+    """One row per distinct id: ``(id_col, class_id, n_links)``.
+
+    ``class_id`` is the smallest id that the document is linked to, directly or
+    through others; ``n_links`` counts all documents of the class that are similar
+    to it, its exact copies among them, so it is 0 exactly for documents without any.
+    Words are compared as written.  Texts of fewer than ``n`` words are one
+    shingle; texts that are null or have no words link to nothing.  Rows with a
+    null id are left out, and rows repeating an id count as one document,
+    which belongs to the smallest class of its rows.  Other columns are ignored.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter("id IS NOT NULL")
+    signed, members, classes, sets = _classes(texts, n, threshold, recall)
     own = members.filter("bands IS NOT NULL").groupBy("id").agg(F.max("copies").alias("copies"))
-    near = _similar_documents(classes, own, sets, threshold)
+    near = _similar_documents(classes.withColumnRenamed("text_id", "node"), own, sets, threshold)
     found = (
-        members.join(near, "text_id", "left").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
+        members.join(near, "text_id", "left").join(classes, "text_id", "left")
         .select("id", F.coalesce("component", "text_id").alias("class_id"), (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     alone = signed.filter(F.size("bands") == 0).select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return found.union(alone).groupBy(F.col("id").alias(id_col)).agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
 
 
-def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each class the one with the smallest id stays."""
-    found = ngram_jaccard_join(docs, id_col, text_col)
-    kept = found.filter(F.col("class_id") == F.col(id_col)).select(id_col)
-    return docs.join(kept, id_col, "left_semi")
+def keep_one_per_class(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8, recall: float = 0.999,
+) -> DataFrame:
+    """The documents without near duplicates: of each class the one with the smallest id stays.
+
+    Rows without an id or with a repeated one count as following all others, in an order
+    given by id and text; of those that repeat both, one stays.  Texts that are null or
+    have no words are no near duplicates.  Columns of any name are kept as they are.
+    """
+    text, key = F.col(text_col).cast("string"), unused_name(docs, "key")
+    own = F.col(id_col).cast("long")
+    after_all = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(own, text), 2)
+    keyed = docs.withColumn(key, F.coalesce(own, after_all))
+    shared = written(docs.groupBy(own.alias(key)).agg(F.count("*").alias("n")).filter(f"n > 1 AND {ident(key)} IS NOT NULL").select(key), "shared")
+    if not shared.isEmpty():
+        keyed = keyed.join(shared, key, "left_anti").unionByName(keyed.join(shared, key, "left_semi").withColumn(key, after_all))
+    signed, members, classes, _ = _classes(keyed.select(F.col(key).alias("id"), text.alias("text")), n, threshold, recall)
+    found = members.join(classes, "text_id", "left").groupBy("id").agg(F.min(F.coalesce("component", "text_id")).alias("class_id"))
+    alone = signed.filter(F.size("bands") == 0).select("id", F.col("id").alias("class_id"))
+    kept = keyed.join(found.union(alone).filter("class_id = id").select(F.col("id").alias(key)).distinct(), key, "left_semi")
+    repeated = written(signed.groupBy(F.col("id").alias(key)).agg(F.count("*").alias("n")).filter("n > 1").select(key), "repeated")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").union(kept.join(repeated, key, "left_semi").dropDuplicates([key, text_col]))
+    return kept.select(*docs.columns)
 
 
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
