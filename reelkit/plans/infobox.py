@@ -419,6 +419,27 @@ def parse_failure_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+# SQL telling whether the text of each parsed field converts.
+CONVERTS = [
+    lambda text: f"{PS.parse_box_office_sql(text)} IS NOT NULL",
+    lambda text: f"{PS.parse_budget_sql(text)} IS NOT NULL",
+    lambda text: f"{PS.parse_release_date_sql(text)} IS NOT NULL",
+    PS.running_time_matched_sql,
+]
+
+
+def unparsed_texts(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``field`` and ``text`` of every text of all film records that does not convert."""
+    films = R.parse_records(raw).where(F.col("rec").isNotNull()).where(expr(FILM_CONDITION)).select(*keep, *_parsed_values())
+    keys = range(len(PARSED_COLUMNS))
+    kinds = films.select(*keep, *[F.col(f"v{i}") for i in keys], *[expr(json_type_sql(f"v{i}")).alias(f"t{i}") for i in keys])
+    texts = kinds.select(*keep, *[expr(flatten_text_sql(f"v{i}", f"t{i}")).alias(f"x{i}") for i in keys])
+    cells = [
+        f"named_struct('field', {lit(field)}, 'text', x{i}, 'ok', {converts(f'x{i}')})" for i, ((field, _), converts) in enumerate(zip(PARSED_COLUMNS, CONVERTS))
+    ]
+    return texts.select(*keep, expr(f"inline(array({', '.join(cells)}))")).where("text IS NOT NULL AND NOT ok").drop("ok")
+
+
 def _parsed_values() -> list[Column]:
     """The values of the four parsed fields, read from the record: v0 to v3."""
     return [expr(merged_key_sql(k)).alias(f"v{i}") for i, (_, k) in enumerate(PARSED_COLUMNS)]
@@ -431,12 +452,7 @@ def _parse_flags(values: DataFrame, keep: list[str]) -> DataFrame:
     texts = kinds.select(*keep, *[
         expr(f"t{i} != 'null'").alias(f"p{i}") for i in keys
     ], *[expr(flatten_text_sql(f"v{i}", f"t{i}")).alias(f"x{i}") for i in keys])
-    ok = [
-        f"{PS.parse_box_office_sql('x0')} IS NOT NULL",
-        f"{PS.parse_budget_sql('x1')} IS NOT NULL",
-        f"{PS.parse_release_date_sql('x2')} IS NOT NULL",
-        PS.running_time_matched_sql("x3"),
-    ]
+    ok = [converts("x" + str(i)) for i, converts in enumerate(CONVERTS)]
     return texts.select(*keep, *[F.col(f"p{i}") for i in keys], *[expr(f"p{i} AND ({ok[i]})").alias(f"o{i}") for i in keys])
 
 

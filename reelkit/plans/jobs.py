@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkit.plans import catalog as C
 from reelkit.plans import films as FT
+from reelkit.plans import formats as FM
 from reelkit.plans import infobox as I
 from reelkit.plans import loads as L
 from reelkit.plans import movies as M
 from reelkit.plans import ratings as RT
 from reelkit.plans import refresh as RF
+from reelkit.plans import repairs as RP
 from reelkit.sources import sinks
 from reelkit.sources.files import scan_csv, scan_json_records
 from reelkit.sources.locations import job_folder
@@ -150,6 +152,11 @@ def delivery_format_check(spark, folder):
     return I.delivery_format_check(_infobox(spark, folder), deliveries)
 
 
+def discover_unknown_formats(spark, folder):
+    deliveries = spark.read.parquet(table_path(folder, "infobox_deliveries"))
+    return FM.discover_unknown_formats(_infobox(spark, folder), deliveries)
+
+
 def parse_failure_counts(spark, folder):
     return I.parse_failure_counts(_infobox(spark, folder))
 
@@ -160,6 +167,11 @@ def clean_catalog(spark, folder):
     return C.clean_catalog(_catalog(spark, folder))
 
 
+def repair_shifted_catalog_rows(spark, folder):
+    """Put the cells of shifted catalogue rows back in place; cells without a place go to a table."""
+    return RP.repair_shifted_rows(_catalog(spark, folder), job_folder(spark, "repair_shifted_catalog_rows") + "/unplaced")
+
+
 def adult_domain_violations(spark, folder):
     return C.adult_domain_violations(_catalog(spark, folder))
 
@@ -423,7 +435,7 @@ def credit_track_record(spark, folder):
 
 def _describe_jobs() -> None:
     """Give each job the description of the plan it runs, where it has none."""
-    plans = (I, C, RT, M, L, FT)
+    plans = (I, C, RT, M, L, FT, FM)
     for name, job in list(globals().items()):
         if name.startswith("_") or not callable(job) or job.__doc__ or getattr(job, "__module__", "") != __name__:
             continue
