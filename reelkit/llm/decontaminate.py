@@ -24,7 +24,7 @@ from reelkit.llm.storage import documents, written
 
 #: Characters of items sent to the tasks at a time.
 BLOCK_CHARS = 8_000_000
-#: Bytes of a piece that are looked up; pieces are at least this long.
+#: Bytes of a piece that are looked up; shorter pieces are looked up whole.
 PIECE_BYTES = 16
 
 _RESULT = "doc_id long, item_id long, edits int, matched string"
@@ -35,11 +35,6 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def edit_budget(length: int, error_rate: float) -> int:
-    """Edits allowed in an item of ``length`` bytes, so that pieces keep their least length."""
-    return max(0, min(int(length * error_rate), length // PIECE_BYTES - 1))
-
-
 def best_match(item: str, text: str) -> tuple[int, int]:
     """(edits, end) of the passage of ``text`` nearest to ``item``, the first if several are.
 
@@ -65,46 +60,57 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The hash of the ``PIECE_BYTES`` bytes from each position on."""
-    h = ta._BYTE_VALUES[data]
-    step = 1
-    while step < PIECE_BYTES:
-        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + h[step:]
-        h ^= h >> np.uint64(29)
-        step *= 2
-    return h
+def _grams(data: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
+    """For each of ``sizes``, the hash of so many bytes from each position on."""
+    h, step, found = ta._BYTE_VALUES[data], 1, {}
+    for size in sorted(sizes):
+        while 2 * step <= size:
+            h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + h[step:] if len(h) > step else h[:0]
+            h ^= h >> np.uint64(29)
+            step *= 2
+        # Two overlapping hashes of a power of two cover any size between.
+        more = size - step
+        found[size] = h if not more else ta.mix(h[:-more] * np.uint64(0xD6E8FEB86659FD93) + h[more:]) if len(h) > more else h[:0]
+    return found
 
 
 class _Block:
     """The pieces of some items, looked up by the hash of their first bytes."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, t, edit_budget(len(t.encode()), error_rate)) for i, t in items]
-        keys, places = [], []
+        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items]
+        found: dict[int, list[tuple[int, int, int, bytes]]] = {}
         for at, (_, text, budget) in enumerate(self.items):
-            data = np.frombuffer(text.encode(), np.uint8)
-            if len(data) < PIECE_BYTES:
-                continue
-            cuts = np.arange(budget + 1) * len(data) // (budget + 1)
-            keys.append(_grams(data)[cuts])
-            places += [(at, int(c)) for c in cuts]
-        self.keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-        order = np.argsort(self.keys, kind="stable")
-        self.keys, self.places = self.keys[order], np.array(places, np.int64).reshape(-1, 2)[order]
-        self.seen = np.zeros(1 << 22, bool)
-        self.seen[self.keys >> np.uint64(42)] = True
+            # Pieces end between characters, so that one edit spoils one piece.
+            cuts = [k * len(text) // (budget + 1) for k in range(budget + 2)]
+            offset = 0
+            for a, b in zip(cuts, cuts[1:]):
+                piece = text[a:b].encode()
+                if piece:
+                    size = min(len(piece), PIECE_BYTES)
+                    found.setdefault(size, []).append((int(_grams(np.frombuffer(piece[:size], np.uint8), [size])[size][0]), at, offset, piece))
+                offset += len(piece)
+        self.sizes = sorted(found)
+        self.pieces = {}
+        for size, pieces in found.items():
+            pieces.sort(key=lambda x: x[0])
+            keys = np.array([x[0] for x in pieces], np.uint64)
+            seen = np.zeros(1 << 22, bool)
+            seen[keys >> np.uint64(42)] = True
+            self.pieces[size] = keys, pieces, seen
 
     def hits(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(position, item, offset in the item) of every piece found."""
-        if len(data) < PIECE_BYTES or not len(self.keys):
-            return
-        grams = _grams(data)
-        at = np.flatnonzero(self.seen[grams >> np.uint64(42)])
-        low, high = (np.searchsorted(self.keys, grams[at], side) for side in ("left", "right"))
-        for p, a, b in zip(at[high > low], low[high > low], high[high > low]):
-            for k in range(a, b):
-                yield int(p), int(self.places[k, 0]), int(self.places[k, 1])
+        text = data.tobytes()
+        for size, grams in _grams(data, self.sizes).items():
+            keys, pieces, seen = self.pieces[size]
+            at = np.flatnonzero(seen[grams >> np.uint64(42)])
+            low, high = (np.searchsorted(keys, grams[at], side) for side in ("left", "right"))
+            some = high > low
+            for p, a, b in zip(at[some].tolist(), low[some].tolist(), high[some].tolist()):
+                for _, item, offset, piece in pieces[a:b]:
+                    if text.startswith(piece, p):
+                        yield p, item, offset
 
 
 def _search(block: _Block):
@@ -115,11 +121,12 @@ def _search(block: _Block):
         for item, begins in by_item.items():
             item_id, text, budget = block.items[item]
             size, best, last = len(text.encode()), None, None
+            room = budget * (1 if text.isascii() and data.isascii() else 4)  # bytes that the edits can take
             for begin in sorted(begins):
-                if last is not None and begin - last <= budget:
+                if last is not None and begin - last <= room:
                     continue  # the window around the previous begin holds this one
                 last = begin
-                window = data[max(0, begin - budget) : begin + size + 2 * budget].decode(errors="ignore")
+                window = data[max(0, begin - room) : max(0, begin) + size + 2 * room].decode(errors="ignore")
                 edits, end = best_match(text, window)
                 if edits <= budget and (best is None or edits < best[0]):
                     best = (edits, window[max(0, end - len(text) - edits) : end])
@@ -168,9 +175,9 @@ def find_leaks(
     """One row for each document and item found in it: ``(doc_id, item_id, edits, matched)``.
 
     ``edits`` is the least edit distance found, ``matched`` the passage, both on
-    text in lower case with single blanks.  Items shorter than 16 bytes say too
-    little to prove a leak and are never found; nor are null items.  Null and
-    empty documents hold nothing.  A repeated document row repeats its rows, and
+    text in lower case with single blanks.  An item of n characters may differ by
+    ``n * error_rate`` edits, rounded down, so short ones must occur as they are.  Null
+    and blank items are never found.  Null and empty documents hold nothing.  A repeated document row repeats its rows, and
     items of equal text are all reported.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
