@@ -204,7 +204,7 @@ def _headers(spark: SparkSession, files: list[tuple[str, str, int]]) -> dict[tup
             header = file.readline() if size else None
             if header is None or file.last_byte(size) != 10:
                 raise ValueError(f"{name} is empty or cut short")
-        found.setdefault(tuple(next(csv.reader([header.lstrip("﻿")]))), []).append(path)
+        found.setdefault(tuple(next(csv.reader([header.lstrip("\ufeff")]))), []).append(path)
     return found
 
 
