@@ -24,8 +24,8 @@ def non_adult_rows(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("adult") == NOT_ADULT)
 
 
-def clean_catalog(catalog: DataFrame) -> DataFrame:
-    """Non-adult catalogue rows with typed numeric and date columns.
+def clean_catalog(catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Non-adult catalogue rows with typed numeric and date columns, and the further columns ``keep``.
 
     The filter comes first: it is what removes shifted, corrupt rows.  The
     casts never fail a job; text that is not exactly a number or a date, with
@@ -43,7 +43,7 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
         "vote_average": cast_lenient("vote_average"),
         "vote_count": cast_lenient("vote_count", "bigint"),
     }
-    return rows.select(*[typed.get(c, F.col(c)).alias(c) for c in CATALOG_COLUMNS])
+    return rows.select(*[typed.get(c, F.col(c)).alias(c) for c in CATALOG_COLUMNS], *keep)
 
 
 def _conversions() -> dict[str, tuple[bool, str]]:

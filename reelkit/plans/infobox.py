@@ -542,16 +542,39 @@ def wiki_films(raw: DataFrame, pruned: bool = True) -> DataFrame:
     With ``pruned=False`` sparse columns keep their values, and ``filled`` tells which
     slots of :func:`fill_counts` hold one.
     """
-    keys = _value_keys()
-    slot = {k: i for i, k in enumerate(keys)}
     films = film_records(raw).selectExpr(
-        "imdb_id AS film", "imdb_id", "rec_id", f"{R.fold_keys_sql('rec', ALT_TITLE_KEYS)} AS alt_titles",
-        *[f"{merged_key_sql(k)} AS v{i}" for i, k in enumerate(keys)],
+        "imdb_id AS film", "imdb_id", "rec_id", f"{R.fold_keys_sql('rec', ALT_TITLE_KEYS)} AS alt_titles", *_values_sql(),
     )
     values = keep_first(films, ["film"], order="rec_id").drop("film")
-    kinds = values.selectExpr("*", *[f"{json_type_sql(f'v{i}')} AS t{i}" for i in range(len(keys))])
+    kinds = _with_kinds(values)
+    n_keys = len(_value_keys())
+    lang = _value_keys().index("Language")
+    more = [
+        f"CASE WHEN t{lang} = 'array' THEN true WHEN t{lang} != 'null' THEN false END AS language_is_list",
+        f"{text_array_sql(f'v{lang}', f't{lang}')} AS language_value", "alt_titles",
+    ]
+    if not pruned:
+        more.append("array(" + ", ".join(f"coalesce(t{i} != 'null', false)" for i in range(n_keys)) + ") AS filled")
+    return _typed(kinds, _dense_flags(kinds, n_keys) if pruned else _all_dense(), more)
+
+
+def _values_sql() -> list[str]:
+    """The values that the cleaned table reads from a record, one column for each slot: v0, v1 and so on."""
+    return [f"{merged_key_sql(k)} AS v{i}" for i, k in enumerate(_value_keys())]
+
+
+def _with_kinds(values: DataFrame) -> DataFrame:
+    return values.selectExpr("*", *[f"{json_type_sql(f'v{i}')} AS t{i}" for i in range(len(_value_keys()))])
+
+
+def _all_dense() -> Column:
+    return expr(f"array_repeat(true, {len(_value_keys())})")
+
+
+def _typed(kinds: DataFrame, dense: Column, more: list[str]) -> DataFrame:
+    """The columns of the cleaned table from values and their kinds, and ``more`` SQL columns."""
+    slot = {k: i for i, k in enumerate(_value_keys())}
     parsed_slots = [slot[k] for _, k in PARSED_COLUMNS]
-    dense = _dense_flags(kinds, len(keys)) if pruned else expr(f"array_repeat(true, {len(keys)})")
     texts = kinds.select("*", dense.alias("dense")).selectExpr("*", *[
         f"CASE WHEN t{i} != 'null' THEN {flatten_text_sql(f'v{i}', f't{i}')} END AS x{i}" for i in parsed_slots
     ])
@@ -566,14 +589,17 @@ def wiki_films(raw: DataFrame, pruned: bool = True) -> DataFrame:
     for c, k in ARRAY_COLUMNS:
         i = slot[k]
         cols.append(f"CASE WHEN dense[{i}] THEN {text_array_sql(f'v{i}', f't{i}')} END AS {c}")
-    lang = slot["Language"]
-    cols += [
-        f"CASE WHEN t{lang} = 'array' THEN true WHEN t{lang} != 'null' THEN false END AS language_is_list",
-        f"{text_array_sql(f'v{lang}', f't{lang}')} AS language_value", "alt_titles",
-    ]
-    if not pruned:
-        cols.append("array(" + ", ".join(f"coalesce(t{i} != 'null', false)" for i in range(len(keys))) + ") AS filled")
-    return texts.selectExpr(*cols)
+    return texts.selectExpr(*cols, *more)
+
+
+def clean_records(raw: DataFrame, keep: dict[str, str], condition: str = FILM_CONDITION) -> DataFrame:
+    """Every record that meets ``condition`` with the columns of :func:`clean_infoboxes`, sparse ones included.
+
+    ``keep`` names further columns and gives their SQL over the columns of ``raw`` and the record ``rec``.
+    """
+    films = valid_records(raw).where(expr(condition))
+    values = films.selectExpr(f"{IMDB_ID_EXPR} AS imdb_id", "rec_id", *[f"{sql} AS {c}" for c, sql in keep.items()], *_values_sql())
+    return _typed(_with_kinds(values), _all_dense(), list(keep))
 
 
 def clean_infoboxes(raw: DataFrame) -> DataFrame:

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkit.plans import attributes as AT
 from reelkit.plans import catalog as C
 from reelkit.plans import films as FT
 from reelkit.plans import formats as FM
+from reelkit.plans import history as H
 from reelkit.plans import infobox as I
 from reelkit.plans import loads as L
 from reelkit.plans import movies as M
 from reelkit.plans import ratings as RT
 from reelkit.plans import refresh as RF
 from reelkit.plans import repairs as RP
+from reelkit.plans import trust as TR
 from reelkit.sources import sinks
 from reelkit.sources.files import scan_csv, scan_json_records
 from reelkit.sources.locations import job_folder
@@ -38,6 +41,10 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
     return read_user_ratings(spark, table_path(folder, "user_ratings"))
 
 
+def _deliveries(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, f"{source}_deliveries"))
+
+
 # ---------------------------------------------------------------- infobox jobs
 
 def quarantine_bad_records(spark, folder):
@@ -335,7 +342,7 @@ def refresh_film_tables(spark, folder):
     tables = sinks.TableSet(spark, job_folder(spark, "refresh_film_tables"))
     if not tables.versions():
         RF.publish_first_load(tables, *_two(spark, folder), _ratings(spark, folder))
-    RF.refresh_film_tables(tables, *(spark.read.parquet(table_path(folder, f"{name}_deliveries")) for name in ("infobox", "catalog", "rating")))
+    RF.refresh_film_tables(tables, *(_deliveries(spark, folder, name) for name in ("infobox", "catalog", "rating")))
     return tables.read("movies_w_ratings")
 
 
@@ -433,9 +440,31 @@ def credit_track_record(spark, folder):
     return FT.credit_track_record(*_two(spark, folder), _ratings(spark, folder))
 
 
+def film_change_history(spark, folder):
+    """What later scrapes changed in each film's facts, and when; damaged bodies go to a table beside it."""
+    quarantine = job_folder(spark, "film_change_history") + "/quarantine"
+    return H.film_change_history(_infobox(spark, folder), _deliveries(spark, folder, "infobox"), quarantine)
+
+
+def ratings_with_history(spark, folder):
+    return H.ratings_with_history(_ratings(spark, folder))
+
+
+def settle_fields_by_trust(spark, folder):
+    """Running time, budget and revenue of each film by the most reliable sources, whose trust goes to a table."""
+    infobox, catalog = _two(spark, folder)
+    claims = TR.source_claims(infobox, _deliveries(spark, folder, "infobox"), catalog, _deliveries(spark, folder, "catalog"))
+    return TR.settle_by_trust(claims, job_folder(spark, "settle_fields_by_trust") + "/source_trust")
+
+
+def catalog_attribute_links(spark, folder):
+    """Genres, collections, companies, countries and languages as rows; unreadable texts go to a table."""
+    return AT.catalog_attribute_links(_catalog(spark, folder), job_folder(spark, "catalog_attribute_links") + "/unreadable")
+
+
 def _describe_jobs() -> None:
     """Give each job the description of the plan it runs, where it has none."""
-    plans = (I, C, RT, M, L, FT, FM)
+    plans = (I, C, RT, M, L, FT, FM, H)
     for name, job in list(globals().items()):
         if name.startswith("_") or not callable(job) or job.__doc__ or getattr(job, "__module__", "") != __name__:
             continue
