@@ -16,6 +16,7 @@ from reelkit.plans import films as FT
 from reelkit.plans import formats as FM
 from reelkit.plans import history as H
 from reelkit.plans import infobox as I
+from reelkit.plans import linking as LK
 from reelkit.plans import loads as L
 from reelkit.plans import movies as M
 from reelkit.plans import ratings as RT
@@ -462,9 +463,13 @@ def catalog_attribute_links(spark, folder):
     return AT.catalog_attribute_links(_catalog(spark, folder), job_folder(spark, "catalog_attribute_links") + "/unreadable")
 
 
+def link_films_by_evidence(spark, folder):
+    return LK.link_films_by_evidence(*_two(spark, folder))
+
+
 def _describe_jobs() -> None:
     """Give each job the description of the plan it runs, where it has none."""
-    plans = (I, C, RT, M, L, FT, FM, H)
+    plans = (I, C, RT, M, L, FT, FM, H, LK)
     for name, job in list(globals().items()):
         if name.startswith("_") or not callable(job) or job.__doc__ or getattr(job, "__module__", "") != __name__:
             continue
