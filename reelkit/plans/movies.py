@@ -12,6 +12,7 @@ from reelkit.operators.audits import blank_values, column_mismatches
 from reelkit.operators.columns import drop_conflicting_rows, fill_nulls
 from reelkit.operators.joins import join_with_suffixes, left_join_counts
 from reelkit.operators.profile import constant_columns, pair_grid, value_counts
+from reelkit.operators.quantiles import exact_quantiles
 from reelkit.operators.sampling import head_rows, sample_n
 from reelkit.plans.catalog import catalog_ids, clean_catalog
 from reelkit.plans.infobox import deduped_films, wiki_films
@@ -326,11 +327,11 @@ def source_quality(joined: DataFrame) -> DataFrame:
 
     A value is sound when it is filled and at most three interquartile ranges
     outside the quartiles of its source.  A tie goes to the catalogue.  The exact
-    quartiles keep one counter per distinct day, minute or amount.
+    quartiles read ``joined`` several times.
     """
     sides = [(c, filled(c), measure(c)) for wiki, catalog, filled, measure in QUALITY_FIELDS.values() for c in (wiki, catalog)]
-    quartiles = ", ".join(f"percentile(CASE WHEN {filled} THEN {measure} END, array(0.25, 0.75))" for _, filled, measure in sides)
-    framed = joined.select("*", joined.selectExpr(f"array({quartiles})").scalar().alias("q"))
+    quartiles = exact_quantiles(joined, [f"CASE WHEN {filled} THEN {measure} END" for _, filled, measure in sides], [0.25, 0.75])
+    framed = joined.withColumn("q", F.array(*[F.array(*[F.lit(v).cast("double") for v in pair]) for pair in quartiles]))
     counts = framed.selectExpr(*[
         f"count_if({filled} AND {measure} BETWEEN q[{i}][0] - 3 * (q[{i}][1] - q[{i}][0]) AND q[{i}][1] + 3 * (q[{i}][1] - q[{i}][0])) AS n{i}"
         for i, (_, filled, measure) in enumerate(sides)
