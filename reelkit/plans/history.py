@@ -40,20 +40,23 @@ def film_change_history(raw: DataFrame, deliveries: DataFrame, quarantine: Targe
     )
 
 
-def _before(ratings: DataFrame, key: str, name: str) -> DataFrame:
+def _before(ratings: DataFrame, once: DataFrame, key: str, name: str) -> DataFrame:
     """``ratings`` with the number and mean of the ratings of the same ``key`` at earlier timestamps.
 
+    ``once`` holds the same ratings before anything was added to them, so that the totals
+    are counted without computing the added columns again.
+
     One film can hold a tenth of all ratings, so no task sorts all ratings of a key:
     each span of time is sorted by itself, and the spans before it count by their totals.
     """
-    spans = ratings.withColumn("span", F.floor(F.col("timestamp") / SPAN))
+    span = F.floor(F.col("timestamp") / SPAN).alias("span")
     earlier = Window.partitionBy(key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    totals = spans.groupBy(key, "span").agg(F.count("*").alias("n"), F.sum("rating").alias("points")).select(
+    totals = once.groupBy(key, span).agg(F.count("*").alias("n"), F.sum("rating").alias("points")).select(
         key, "span", F.sum("n").over(earlier).alias("n"), F.sum("points").over(earlier).alias("points")
     )
     within = Window.partitionBy(key, "span").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
 
-    counted = spans.withColumns({"n_within": F.count("*").over(within), "points_within": F.sum("rating").over(within)}).join(totals, [key, "span"])
+    counted = ratings.select("*", span).withColumns({"n_within": F.count("*").over(within), "points_within": F.sum("rating").over(within)}).join(totals, [key, "span"])
     count = F.col("n_within") + F.coalesce("n", F.lit(0))
     points = F.coalesce("points_within", F.lit(0.0)) + F.coalesce("points", F.lit(0.0))
     return counted.select(*ratings.columns, count.alias(f"{name}_count"), F.when(count > 0, points / count).alias(f"{name}_mean"))
@@ -72,5 +75,5 @@ def ratings_with_history(ratings: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("userId", "movieId").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
     latest = F.max(F.struct("timestamp", "rating")).over(earlier)
     rated = once.withColumn("previous", latest["rating"])
-    found = _before(_before(rated, "movieId", "film"), "userId", "user")
+    found = _before(_before(rated, once, "movieId", "film"), once, "userId", "user")
     return found.select(*columns, "film_count", "film_mean", "user_count", "user_mean", "previous")
