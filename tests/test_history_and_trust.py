@@ -21,13 +21,7 @@ def folder():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_ratings_with_history_equals_a_plain_count(spark):
-    r = random.Random(5)
-    times = [0, 1, SPAN - 1, SPAN, SPAN + 1, 3 * SPAN, 9 * SPAN]
-    rows = [(r.randint(1, 3), r.randint(1, 3), r.choice([0.5, 3.0, 5.0]), r.choice(times)) for _ in range(60)]
-    odd = [(None, 1, 3.0, 5), (1, None, 3.0, 5), (1, 1, None, 5), (1, 1, 3.0, None), (1, 1, 3.3, 0), (1, 1, float("nan"), 0)]
-    sound = set(rows)
-
+def _plain_history(sound: set) -> set:
     def of(before):
         values = [x[2] for x in before]
         return len(values), sum(values) / len(values) if values else None
@@ -38,9 +32,37 @@ def test_ratings_with_history_equals_a_plain_count(spark):
         earlier = [x for x in sound if x[3] < at]
         own = [(x[3], x[2]) for x in earlier if x[:2] == (user, film)]
         expected.add((*row, *of([x for x in earlier if x[1] == film]), *of([x for x in earlier if x[0] == user]), max(own)[1] if own else None))
+    return expected
+
+
+def test_ratings_with_history_equals_a_plain_count(spark):
+    r = random.Random(5)
+    times = [0, 1, SPAN - 1, SPAN, SPAN + 1, 3 * SPAN, 9 * SPAN]
+    rows = [(r.randint(1, 3), r.randint(1, 3), r.choice([0.5, 3.0, 5.0]), r.choice(times)) for _ in range(60)]
+    odd = [(None, 1, 3.0, 5), (1, None, 3.0, 5), (1, 1, None, 5), (1, 1, 3.0, None), (1, 1, 3.3, 0), (1, 1, float("nan"), 0)]
+    sound = set(rows)
     found = [tuple(x) for x in ratings_with_history(spark.createDataFrame(rows + rows[:9] + odd, RATINGS)).collect()]
     assert len(found) == len(sound)
-    assert set(found) == expected
+    assert set(found) == _plain_history(sound)
+
+
+def test_ratings_with_history_of_large_and_small_films_and_users(spark):
+    r = random.Random(6)
+    large_or_small = lambda: r.choice([1, 2, r.randint(3, 300)])
+    rows = [(large_or_small(), large_or_small(), r.choice([0.5, 3.0, 5.0]), r.randint(0, 5 * SPAN)) for _ in range(900)]
+    rows += [(user, film, 4.0, at) for user, film, _, at in rows[:300]] + [(user, film, 2.0, at + SPAN) for user, film, _, at in rows[:300]]
+    found = [tuple(x) for x in ratings_with_history(spark.createDataFrame(rows + rows[:99], RATINGS)).collect()]
+    assert len(found) == len(set(rows))
+    assert set(found) == _plain_history(set(rows))
+
+
+def test_ratings_with_history_shuffles_ratings_once_to_films_and_once_to_users(spark):
+    rows = [(i % 150, i * 7 % 151, 3.0, i * SPAN // 3) for i in range(300)]
+    history = ratings_with_history(spark.createDataFrame(rows, RATINGS))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    assert {tuple(x) for x in history.collect()} == _plain_history(set(rows))
+    assert ratings_with_history(spark.createDataFrame([], RATINGS)).collect() == []
 
 
 def _film(film: str, **facts) -> str:
